@@ -53,7 +53,7 @@ def append_guarded(spark: SparkSession, readings: DataFrame, table: str, work_di
     storage.conform(ops.rollup_all(readings, stored=True), schemas.ROLLUPS).write.mode("overwrite").parquet(staged)
     new = spark.read.schema(schemas.ROLLUPS).parquet(staged)
     found_path = f"{work_dir}/conflicts"
-    ops.append_conflicts(new, storage.read_rollups(spark, table)).write.mode("overwrite").parquet(found_path)
+    ops.append_conflicts(new, storage.read_rollups_if_any(spark, table)).write.mode("overwrite").parquet(found_path)
     found = spark.read.parquet(found_path)
     if found.isEmpty():
         storage.append_rollups(new, table)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from telemetron import schemas
 from telemetron.operators import clean, fetch
@@ -56,6 +57,16 @@ def read_rollups(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ROLLUPS).option("basePath", path).parquet(path)
 
 
+def read_rollups_if_any(spark: SparkSession, path: str) -> DataFrame:
+    """The rollup table at ``path``, or no rows when nothing was written there yet."""
+    try:
+        return read_rollups(spark, path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schemas.ROLLUPS)
+
+
 def read_rollup_batch(spark: SparkSession, path: str, granularity: str) -> DataFrame:
     """One granularity through its partition alone (partition pruning)."""
     return fetch.fetch_rows(read_rollups(spark, path), granularity)
