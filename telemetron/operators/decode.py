@@ -18,6 +18,16 @@ from telemetron.functions import timefn, topic as topicfn, wire
 READING_OUTPUT = ("msg_id", "metric_index") + schemas.READING_COLUMNS
 
 
+def _parse_once(parsed: Column, name: str) -> Column:
+    """Emit a parsed struct through a one-element generator.
+
+    A filter on the parsed fields cannot be pushed below a generator, so
+    Catalyst cannot copy the ``from_json`` into the filter and parse the
+    same text twice.
+    """
+    return F.inline(F.array(F.struct(parsed.alias(name))))
+
+
 def envelopes(messages: DataFrame, *keep: str) -> DataFrame:
     """msg_id, topic and payload text of every message (plus ``keep`` columns).
 
@@ -26,7 +36,7 @@ def envelopes(messages: DataFrame, *keep: str) -> DataFrame:
     that is not a JSON object with a data array gives both null.  The
     private ``_data`` column keeps the array for checks on its length.
     """
-    parsed = messages.select("msg_id", *keep, wire.envelope_data(F.col("value")).alias("_data"))
+    parsed = messages.select("msg_id", *keep, _parse_once(wire.envelope_data(F.col("value")), "_data"))
     return parsed.select(
         "msg_id",
         *keep,
@@ -44,7 +54,7 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
 def payloads(enveloped: DataFrame, *keep: str) -> DataFrame:
     """Add the parsed payload: ``_ok`` (readable object), ``_p`` and ``_metrics``."""
     parsed = enveloped.select("msg_id", *keep, "topic", "payload", "_data",
-                              wire.parse_payload(F.col("payload")).alias("_p"))
+                              _parse_once(wire.parse_payload(F.col("payload")), "_p"))
     payload, p = F.col("payload"), F.col("_p")
     return parsed.select(
         "msg_id",

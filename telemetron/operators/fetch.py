@@ -47,15 +47,19 @@ def fetch_json(stored: DataFrame, granularity: str) -> DataFrame:
 def fetch_granularity(stored: DataFrame, granularity: str) -> DataFrame:
     """API records of one granularity, or one not-found error object.
 
-    The error row is kept by an anti-join against at most one matching
-    record, so the answer is decided inside the plan, with no driver round
-    trip and no scan past the first match.
+    The error row comes from counting at most one matching record (a
+    global aggregate always yields one row), so the answer is decided
+    inside the plan, with no driver round trip and no scan past the first
+    match.
     """
     records = fetch_json(stored, granularity)
-    spark = stored.sparkSession
-    error = spark.range(1).select(F.lit(0).alias("_k"), F.lit(NOT_FOUND_JSON).alias("json"))
-    any_match = records.limit(1).select(F.lit(0).alias("_k"))
-    return records.unionByName(error.join(any_match, "_k", "left_anti").select("json"))
+    error = (
+        records.limit(1)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") == 0)
+        .select(F.lit(NOT_FOUND_JSON).alias("json"))
+    )
+    return records.unionByName(error)
 
 
 def serve_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
