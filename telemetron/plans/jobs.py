@@ -25,7 +25,7 @@ DEFAULT_ZONE = "Europe/Berlin"
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     session.use_utc(spark)
-    return tables.readings(spark, folder)
+    return tables.spread_narrow_scan(tables.readings(spark, folder))
 
 
 def _rollups(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _rollups(spark: SparkSession, folder: str) -> DataFrame:
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     session.use_utc(spark)
-    return tables.messages(spark, folder)
+    return tables.spread_narrow_scan(tables.messages(spark, folder))
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:

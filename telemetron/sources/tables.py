@@ -38,3 +38,18 @@ def edge_configs(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fetch_requests")
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores.
+
+    A large table arrives in many files and row groups, so its scan is
+    already wide and this returns it unchanged.  A small table stored as a
+    single row group would otherwise be decoded and pre-aggregated by one
+    task; a round-robin repartition of that little data lets every core
+    work on it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
