@@ -92,6 +92,18 @@ def rollup_all(readings: DataFrame, stored: bool = False) -> DataFrame:
     return rollup(readings, timefn.STANDARD_UNITS, stored=stored)
 
 
+def stack(*rollups: DataFrame) -> DataFrame:
+    """Stack rollups of several granularities into one table (UNION ALL by name).
+
+    Stacking one-unit rollups gives the same rows as ``rollup`` over all
+    those units, which does the work in a single pass.
+    """
+    out = rollups[0]
+    for more in rollups[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def key_counts(rollups: DataFrame, name: str = "rows") -> DataFrame:
     """Rows per rollup key (bucket, device, granularity)."""
     return rollups.groupBy(*ROLLUP_KEY).agg(F.count(F.lit(1)).alias(name))

@@ -136,3 +136,31 @@ def read_store(spark: SparkSession, path: str, with_period: bool = False) -> Dat
     schema = T.StructType(schemas.ROLLUPS.fields + [T.StructField(PERIOD, T.StringType())])
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df if with_period else df.select(*schemas.ROLLUP_COLUMNS)
+
+
+# -- catalog tables ------------------------------------------------------------
+
+
+def create_tables(spark: SparkSession, location: str, database: str = "default") -> None:
+    """Register the readings and rollup tables (Parquet) under ``location``.
+
+    Existing tables are kept; rollups are partitioned by granularity.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {database}.readings ({schemas.READINGS.toDDL()}) "
+        f"USING parquet LOCATION '{location}/readings'"
+    )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {database}.rollups ({schemas.ROLLUPS.toDDL()}) "
+        f"USING parquet PARTITIONED BY (batch) LOCATION '{location}/rollups'"
+    )
+
+
+def drop_tables(spark: SparkSession, database: str = "default") -> None:
+    """Unregister both tables; only ever called on explicit request.
+
+    The tables are external (they name a location), so their files stay.
+    """
+    for table in ("readings", "rollups"):
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")

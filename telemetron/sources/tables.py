@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetron import schemas
 
@@ -40,6 +41,21 @@ def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fetch_requests")
 
 
+def message_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Replay raw relay text files, one message per line, as a message table.
+
+    ``msg_id`` is the line's byte offset combined with its file, unique
+    within one read; ``received_at`` and ``relay_topic`` are not known.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        F.xxhash64(F.input_file_name(), F.monotonically_increasing_id()).alias("msg_id"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("string").alias("relay_topic"),
+        F.col("value"),
+    )
+
+
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that has fewer input splits than the cluster has cores.
 

@@ -139,3 +139,32 @@ def test_json_export_one_folder_per_granularity(spark, odd, scratch):
     assert back.count() == stored.count()
     for r in back.limit(30).collect():
         assert json.loads(r["json"])["BATCH"] == r["batch"]
+
+
+def test_catalog_tables_round_trip(spark, odd, scratch):
+    storage.create_tables(spark, scratch, "telemetry_test")
+    storage.write_rollups(tables.rollups(spark, odd), f"{scratch}/rollups")
+    storage.write_readings(tables.readings(spark, odd), f"{scratch}/readings")
+    spark.sql("MSCK REPAIR TABLE telemetry_test.rollups")
+    assert spark.table("telemetry_test.readings").count() == tables.readings(spark, odd).count()
+    assert spark.sql("SELECT count(*) FROM telemetry_test.rollups WHERE batch = 'hour'").first()[0] == \
+        tables.rollups(spark, odd).where("batch = 'hour'").count()
+    storage.drop_tables(spark, "telemetry_test")
+    assert not spark.catalog.tableExists("telemetry_test.rollups")
+    assert storage.read_readings(spark, f"{scratch}/readings").count() > 0
+
+
+def test_message_lines_replay(spark, odd, scratch):
+    import os
+
+    from telemetron.operators import decode
+
+    os.makedirs(scratch)
+    values = [r[0] for r in tables.messages(spark, odd).select("value").collect() if "\n" not in r[0]]
+    with open(f"{scratch}/relay.txt", "w", encoding="utf-8") as f:
+        f.write("\n".join(values) + "\n")
+    replay = tables.message_lines(spark, f"{scratch}/relay.txt")
+    assert replay.select("msg_id").distinct().count() == len(values)
+    from_lines = rows(decode.readings_from_messages(replay))
+    original = tables.messages(spark, odd).where(~tables.F.col("value").contains("\n"))
+    assert_same_rows(from_lines, rows(decode.readings_from_messages(original)))
