@@ -35,7 +35,7 @@ def _rollups(spark: SparkSession, folder: str) -> DataFrame:
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     session.use_utc(spark)
-    return tables.spread_narrow_scan(tables.messages(spark, folder))
+    return tables.spread_narrow_scan(tables.messages(spark, folder), "msg_id")
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,6 +263,13 @@ def rollup_run(spark: SparkSession, folder: str, units=timefn.STANDARD_UNITS) ->
 # -- streaming -----------------------------------------------------------------------
 
 
+def _stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The message table replayed as a stream, spread over the local cores."""
+    session.use_utc(spark)
+    return streams.message_stream(spark, folder, "messages.parquet",
+                                  spread=spark.sparkContext.defaultParallelism)
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -272,33 +279,30 @@ def _await(query) -> None:
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the message table through continuous ingest; return the table."""
     out = session.new_run_dir(spark, "ingest-stream")
-    stream = streams.message_stream(_messages(spark, folder).sparkSession, folder, "messages.parquet")
+    stream = _stream(spark, folder)
     _await(streams.ingest_readings(stream, f"{out}/readings", f"{out}/checkpoint"))
     return storage.read_readings(spark, f"{out}/readings")
 
 
 def ingest_stream_group(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Continuous ingest of one Sparkplug group's messages."""
-    session.use_utc(spark)
     out = session.new_run_dir(spark, "ingest-group")
-    stream = streams.message_stream(spark, folder, "messages.parquet")
+    stream = _stream(spark, folder)
     _await(streams.ingest_group(stream, group, f"{out}/readings", f"{out}/checkpoint"))
     return storage.read_readings(spark, f"{out}/readings")
 
 
 def enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous ingest that attaches the static device catalog."""
-    session.use_utc(spark)
     out = session.new_run_dir(spark, "enrich-stream")
-    stream = streams.message_stream(spark, folder, "messages.parquet")
+    stream = _stream(spark, folder)
     _await(streams.enrich_stream(stream, _catalog(spark, folder), f"{out}/enriched", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/enriched")
 
 
 def stream_rollup_live(spark: SparkSession, folder: str, units=("minute", "hour")) -> DataFrame:
     """Live minute and hour rollups kept current while messages stream in."""
-    session.use_utc(spark)
     out = session.new_run_dir(spark, "live-rollup")
-    stream = streams.message_stream(spark, folder, "messages.parquet")
+    stream = _stream(spark, folder)
     _await(streams.live_rollups(stream, f"{out}/updates", f"{out}/checkpoint", units))
     return streams.current_rollups(spark, f"{out}/updates")

@@ -118,14 +118,25 @@ def period_of(batch: Column, bucket: Column) -> Column:
     )
 
 
-def write_store(rollups: DataFrame, path: str) -> None:
+# Writers per (batch, period) folder of the incremental store.
+STORE_WRITERS = 4
+
+
+def write_store(rollups: DataFrame, path: str, writers: int = STORE_WRITERS) -> None:
     """Write rollups into the incremental store layout (batch, period),
-    replacing only the (batch, period) partitions present in ``rollups``."""
+    replacing only the (batch, period) partitions present in ``rollups``.
+
+    Rows are clustered by (batch, period) and a device hash into at most
+    ``writers`` files per folder, instead of one small file per task and
+    folder; a busy period is still written by several tasks.
+    """
     with_period = conform(rollups, schemas.ROLLUPS).withColumn(
         PERIOD, period_of(F.col("batch"), F.col("timestamp_rx"))
     )
+    salt = F.pmod(F.xxhash64("device_name"), F.lit(writers))
     (
-        with_period.write.mode("overwrite")
+        with_period.repartition("batch", PERIOD, salt)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch", PERIOD)
         .parquet(path)

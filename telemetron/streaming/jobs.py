@@ -27,16 +27,21 @@ def message_stream(
     folder: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """Relay messages arriving as Parquet files in ``folder``.
 
-    Any other streaming DataFrame with ``msg_id`` and ``value`` columns (a
-    Kafka topic, for instance) can be passed to the jobs below instead.
+    ``spread`` hash-partitions each micro-batch on ``msg_id`` into that many
+    partitions, for sources whose batches arrive in fewer files than there
+    are cores; the placement is deterministic, so a retried batch is the
+    same batch.  Any other streaming DataFrame with ``msg_id`` and ``value``
+    columns (a Kafka topic, for instance) can be passed to the jobs below.
     """
     reader = spark.readStream.schema(schemas.MESSAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread, "msg_id") if spread else stream
 
 
 def _trigger(writer, available_now: bool, interval: str):
