@@ -8,7 +8,7 @@ WITH complete AS (
 ), units(batch) AS (
   VALUES ('second'), ('minute'), ('hour'), ('day'), ('month'), ('year')
 )
-SELECT timezone('UTC', date_trunc(units.batch, timezone('UTC', timestamp_rx))) AS timestamp_rx,
+SELECT date_trunc(units.batch, timezone('UTC', timestamp_rx)) AS timestamp_rx,
        device_name, device_type, description,
        max(measure) AS maximum_measure,
        CAST(round(avg(measure), 3) AS FLOAT) AS mean_measure,

@@ -1,6 +1,6 @@
 -- Per-device max, mean (3 places) and min of measure per day of receive time (UTC),
 -- over readings with no null column and a measure that is not NaN.
-SELECT timezone('UTC', date_trunc('day', timezone('UTC', timestamp_rx))) AS timestamp_rx,
+SELECT date_trunc('day', timezone('UTC', timestamp_rx)) AS timestamp_rx,
        device_name, device_type, description,
        max(measure) AS maximum_measure,
        round(avg(measure), 3) AS mean_measure,

@@ -5,7 +5,7 @@ WITH distinct_rows AS (
   FROM rollups
   GROUP BY ALL
 )
-SELECT timestamp_rx, device_name, batch, sum(n) AS rows, count(*) AS versions
+SELECT timezone('UTC', timestamp_rx) AS timestamp_rx, device_name, batch, sum(n) AS rows, count(*) AS versions
 FROM distinct_rows
 GROUP BY timestamp_rx, device_name, batch
 HAVING sum(n) > 1
