@@ -234,7 +234,7 @@ def readings_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     out = session.new_run_dir(spark, "readings")
     readings = _readings(spark, folder)
     storage.write_readings(readings, out)
-    storage.write_readings(readings, out)
+    storage.write_readings(readings, out, mode="overwrite")
     return storage.read_readings(spark, out)
 
 

@@ -5,8 +5,8 @@
 * ``merge_touched``: incremental; recompute exactly the buckets that new
   readings touch and rewrite only the storage periods holding them.
 
-Intermediate results are written to the run's own folder under the shared
-checkpoint root before the table is changed.  That cuts the lineage (an
+Intermediate results are written to a new folder (``work_dir``, which must
+not exist yet) before the table is changed.  That cuts the lineage (an
 executor lost later never re-runs the rollup) and keeps a job from reading
 the very files it overwrites.
 """
@@ -50,10 +50,10 @@ def append_guarded(spark: SparkSession, readings: DataFrame, table: str, work_di
     there are none every new row is appended, otherwise nothing is.
     """
     staged = f"{work_dir}/new_rollups"
-    storage.conform(ops.rollup_all(readings, stored=True), schemas.ROLLUPS).write.mode("overwrite").parquet(staged)
+    storage.conform(ops.rollup_all(readings, stored=True), schemas.ROLLUPS).write.parquet(staged)
     new = spark.read.schema(schemas.ROLLUPS).parquet(staged)
     found_path = f"{work_dir}/conflicts"
-    ops.append_conflicts(new, storage.read_rollups_if_any(spark, table)).write.mode("overwrite").parquet(found_path)
+    ops.append_conflicts(new, storage.read_rollups_if_any(spark, table)).write.parquet(found_path)
     found = spark.read.parquet(found_path)
     if found.isEmpty():
         storage.append_rollups(new, table)
@@ -92,8 +92,7 @@ def merge_touched(
         .select("batch", "timestamp_rx")
         .distinct()
         .withColumn(storage.PERIOD, storage.period_of(F.col("batch"), ts))
-        .write.mode("overwrite")
-        .parquet(touched_path)
+        .write.parquet(touched_path)
     )
     touched = spark.read.parquet(touched_path)
     stats = touched.agg(F.count(F.lit(1)).alias("n"), F.min("timestamp_rx").alias("first")).first()
@@ -116,6 +115,6 @@ def merge_touched(
     rewritten = storage.conform(ops.rollup_columns(recomputed, stored=True), schemas.ROLLUPS).unionByName(
         storage.conform(kept, schemas.ROLLUPS)
     )
-    rewritten.write.mode("overwrite").parquet(parts_path)
+    rewritten.write.parquet(parts_path)
     storage.write_store(spark.read.schema(schemas.ROLLUPS).parquet(parts_path), store)
     return storage.read_store(spark, store)

@@ -25,7 +25,8 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_readings(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_readings(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write readings with the declared schema; by default only to a new folder."""
     conform(readings, schemas.READINGS).write.mode(mode).parquet(path)
 
 
@@ -72,10 +73,10 @@ def read_rollup_batch(spark: SparkSession, path: str, granularity: str) -> DataF
     return fetch.fetch_rows(read_rollups(spark, path), granularity)
 
 
-def export_json(stored: DataFrame, path: str) -> None:
+def export_json(stored: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write API JSON records as JSON lines, one folder per granularity."""
     records = stored.select("batch", fetch.api_record().alias("value"))
-    records.write.mode("overwrite").partitionBy("batch").text(path)
+    records.write.mode(mode).partitionBy("batch").text(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +88,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 STATUS = "_status"
 
 
-def split_by_storage_limits(df: DataFrame, text_columns, path: str) -> None:
+def split_by_storage_limits(df: DataFrame, text_columns, path: str, mode: str = "errorifexists") -> None:
     """Write rows that fit storage and rows that do not, in one pass.
 
     Rows are written unchanged under ``_status=accepted`` or
@@ -95,7 +96,7 @@ def split_by_storage_limits(df: DataFrame, text_columns, path: str) -> None:
     longer than the column limit.
     """
     status = F.when(clean.fits_storage(text_columns), F.lit("accepted")).otherwise(F.lit("rejected"))
-    df.withColumn(STATUS, status).write.mode("overwrite").partitionBy(STATUS).parquet(path)
+    df.withColumn(STATUS, status).write.mode(mode).partitionBy(STATUS).parquet(path)
 
 
 def read_split(spark: SparkSession, path: str, schema, side: str = "accepted") -> DataFrame:

@@ -121,7 +121,9 @@ def test_partitioned_rollups_read_one_partition(spark, odd, scratch):
 def test_readings_round_trip_preserves_everything(spark, odd, scratch):
     readings = tables.readings(spark, odd)
     storage.write_readings(readings, scratch)
-    storage.write_readings(readings, scratch)
+    with pytest.raises(Exception):
+        storage.write_readings(readings, scratch)
+    storage.write_readings(readings, scratch, mode="overwrite")
     back = storage.read_readings(spark, scratch)
     assert back.schema == schemas.READINGS
     assert_same_rows(rows(back), rows(readings))
