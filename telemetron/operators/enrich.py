@@ -76,3 +76,48 @@ def unmatched_devices(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     known = catalog.select(F.col("device_id").alias("device_name")).where(F.col("device_name").isNotNull())
     return counts.join(known, "device_name", "left_anti")
+
+
+def device_ranges(catalog: DataFrame) -> DataFrame:
+    """One value range per catalogued device: the hull of its entries' ranges."""
+    known = catalog.where(F.col("range_low").isNotNull() & F.col("range_high").isNotNull())
+    return known.groupBy("device_id").agg(
+        F.min("range_low").alias("range_low"), F.max("range_high").alias("range_high")
+    )
+
+
+def range_violations(readings: DataFrame, catalog: DataFrame, unit: str = "day",
+                     broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Complete readings outside their device's configured range, per device and bucket.
+
+    For every (bucket of receive time, device) with at least one such
+    reading: the number of complete readings, how many lie outside
+    [range_low, range_high], and the lowest and highest of those.  Devices
+    without a catalog range are not judged.  The per-device ranges (one row
+    per device) are broadcast when their measured size allows; the
+    aggregate's key contains the bucket, so a busy device spreads out.
+    """
+    from telemetron.functions import timefn
+    from telemetron.operators.clean import drop_incomplete
+
+    ranges = device_ranges(catalog)
+    if broadcast_bytes is not None:
+        size = ranges.agg(F.sum(F.octet_length("device_id") + F.lit(40))).first()[0] or 0
+        if size <= broadcast_bytes:
+            ranges = F.broadcast(ranges)
+    complete = drop_incomplete(readings)
+    judged = complete.join(ranges, complete["device_name"] == ranges["device_id"], "inner")
+    measure = F.col("measure")
+    outside = (measure < F.col("range_low")) | (measure > F.col("range_high"))
+    per_bucket = judged.groupBy(
+        timefn.bucket_start(F.col("timestamp_rx"), unit).alias("timestamp_rx"),
+        "device_name",
+        "range_low",
+        "range_high",
+    ).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(outside, F.lit(1))).alias("out_of_range"),
+        F.min(F.when(outside, measure)).alias("lowest_measure"),
+        F.max(F.when(outside, measure)).alias("highest_measure"),
+    )
+    return per_bucket.where(F.col("out_of_range") > 0)

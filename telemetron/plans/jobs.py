@@ -211,6 +211,11 @@ def enrich_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.unmatched_devices(_readings(spark, folder), _catalog(spark, folder))
 
 
+def device_range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and UTC day, complete readings outside the configured range."""
+    return enrich.range_violations(_readings(spark, folder), _catalog(spark, folder))
+
+
 # -- storage -----------------------------------------------------------------------
 
 
