@@ -105,20 +105,23 @@ def live_rollups(
     units=("minute", "hour"),
     available_now: bool = True,
     interval: str = "1 second",
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Keep per-device rollups of ``units`` up to date as messages arrive.
 
     A stateful aggregation in update mode holds (sum, count, max, min) per
-    group in the RocksDB state store; no reading is dropped for lateness, so
-    a late reading still lands in the bucket of its receive time.  Each
-    micro-batch writes the groups it changed to ``updates/epoch=N``,
-    replacing that folder if the batch is retried; ``current_rollups``
-    reads the latest version of every group.
+    group.  No reading is dropped for lateness, so a late reading still
+    lands in the bucket of its receive time; the state therefore keeps
+    every group ever seen, and ``rocksdb_state`` (the default) keeps it in
+    the RocksDB state store, on local disk with changelog checkpoints,
+    rather than on the JVM heap.  The store is fixed when a query first
+    starts from a checkpoint.  Each micro-batch writes the groups it
+    changed to ``updates/epoch=N``, replacing that folder if the batch is
+    retried; ``current_rollups`` reads the latest version of every group.
     """
     units = timefn.check_units(units)
-    spark = messages.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    if rocksdb_state:
+        messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     complete = drop_incomplete(decode.readings_from_messages(messages))
     state = rollup.rollup_complete(complete, units)
 
