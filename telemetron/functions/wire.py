@@ -21,14 +21,28 @@ from pyspark.sql import types as T
 from telemetron import schemas
 
 _PARSE = {"mode": "PERMISSIVE"}
+_PARSE_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _PARSE_PAYLOAD = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 _TEXT_LIST = T.ArrayType(T.StringType())
 
 
+def object_text(text: Column) -> Column:
+    """The text when it can be a whole object, otherwise null.
+
+    The JSON reader stops after the first complete value, so it would
+    accept an object followed by other text; every object text ends with
+    a closing brace, which this checks before parsing.
+    """
+    return F.when(text.rlike(r"\}\s*$"), text)
+
+
 def envelope_data(value: Column) -> Column:
-    """The envelope's ``data`` array; null when the text is not such an object."""
-    return F.from_json(value, schemas.ENVELOPE, _PARSE)["data"]
+    """The envelope's ``data`` array; null when the text is not such an object.
+
+    The envelope is strict JSON, so single quotes are not accepted here.
+    """
+    return F.from_json(object_text(value), schemas.ENVELOPE, _PARSE_JSON)["data"]
 
 
 def envelope_topic(data: Column) -> Column:
@@ -47,7 +61,7 @@ def parse_payload(payload: Column) -> Column:
     error, a text that is not an object, or a ``metrics`` entry that is not
     a list of objects (see ``payload_is_object`` and ``payload_metrics``).
     """
-    return F.from_json(payload, schemas.PAYLOAD, _PARSE_PAYLOAD)
+    return F.from_json(object_text(payload), schemas.PAYLOAD, _PARSE_PAYLOAD)
 
 
 def payload_is_object(payload: Column, parsed: Column) -> Column:
@@ -74,14 +88,14 @@ def payload_metrics(payload: Column, parsed: Column) -> Column:
     """
     fallback = F.transform(
         F.from_json(F.from_json(payload, _ANY_OBJECT, _PARSE)["metrics"], _TEXT_LIST, _PARSE),
-        lambda text: F.from_json(text, schemas.METRIC, _PARSE),
+        lambda text: F.from_json(object_text(text), schemas.METRIC, _PARSE),
     )
     return F.when(parsed[schemas.CORRUPT].isNull(), parsed["metrics"]).otherwise(fallback)
 
 
 def parse_metric_value(value: Column) -> Column:
     """A metric's packed value text to device_type, description, measure, unit."""
-    return F.from_json(value, schemas.METRIC_VALUE, _PARSE)
+    return F.from_json(object_text(value), schemas.METRIC_VALUE, _PARSE)
 
 
 # -- encoding ----------------------------------------------------------------

@@ -212,3 +212,20 @@ def test_every_layer_view_agrees_with_readings(spark, odd):
     joined = readings.join(values, ["msg_id", "metric_index"]).join(times, ["msg_id", "metric_index"])
     assert joined.count() == readings.count() == values.count() == times.count()
     assert decode.decode_metrics(messages).count() == readings.count()
+
+
+def test_trailing_text_and_single_quoted_envelope_are_undecodable(spark):
+    good = envelope(TOPIC, payload("[%s]" % metric()))
+    msgs = [
+        good + " junk",
+        good.replace('"', "'", 1).replace('"', "'", 1).replace('"', "'", 1).replace('"', "'", 1),
+        envelope(TOPIC, payload("[%s]" % metric()) + " junk"),
+        good + "\n",
+    ]
+    got = {r["msg_id"]: r for r in decode.decode_readings(frame(spark, msgs)).collect()}
+    assert got[0]["topic"] is None
+    assert got[1]["topic"] is None
+    assert got[2]["topic"] == TOPIC and got[2]["timestamp_rx"] is None
+    assert got[3]["device_name"] == "device_9"
+    malformed = {r["msg_id"] for r in decode.decode_malformed(frame(spark, msgs)).collect()}
+    assert malformed == {0, 1, 2}
