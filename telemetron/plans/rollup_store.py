@@ -24,6 +24,8 @@ from telemetron.plans import storage
 
 # Broadcast the touched-bucket list only up to this many rows.
 MAX_BROADCAST_TOUCHED = 2_000_000
+# Read touched store folders by name only up to this many folders.
+MAX_LISTED_FOLDERS = 1_000
 
 
 def run_rollup(spark: SparkSession, readings: DataFrame, table: str, units=timefn.STANDARD_UNITS) -> DataFrame:
@@ -95,21 +97,31 @@ def merge_touched(
         .write.parquet(touched_path)
     )
     touched = spark.read.parquet(touched_path)
-    stats = touched.agg(F.count(F.lit(1)).alias("n"), F.min("timestamp_rx").alias("first")).first()
+    stats = touched.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("timestamp_rx").alias("first"),
+        F.count_distinct("batch", storage.PERIOD).alias("folders"),
+    ).first()
     if stats["n"] == 0:
         return storage.read_store(spark, store)
     keys = touched.select("batch", "timestamp_rx")
+    periods = touched.select("batch", storage.PERIOD).distinct()
     if stats["n"] <= MAX_BROADCAST_TOUCHED:
-        keys = F.broadcast(keys)
+        keys, periods = F.broadcast(keys), F.broadcast(periods)
     # Only readings received from the earliest touched bucket on can fall
     # into a touched bucket; the bound reaches the scan as a pushed filter.
     candidates = _fan_out(complete.where(ts >= F.lit(stats["first"])), units)
     hits = candidates.join(keys, ["batch", "timestamp_rx"], "left_semi")
     recomputed = hits.groupBy("timestamp_rx", *ops.GROUP_COLUMNS, "batch").agg(*ops.measure_aggregates())
-    periods = touched.select("batch", storage.PERIOD).distinct()
-    stored = storage.read_store(spark, store, with_period=True).join(
-        F.broadcast(periods) if stats["n"] <= MAX_BROADCAST_TOUCHED else periods, ["batch", storage.PERIOD], "left_semi"
-    )
+    if stats["folders"] <= MAX_LISTED_FOLDERS:
+        # A short list of folders: read just those instead of listing the store.
+        names = periods.collect()
+        stored = storage.read_store_folders(
+            spark, store, {r["batch"] for r in names}, {r[storage.PERIOD] for r in names}
+        )
+    else:
+        stored = storage.read_store(spark, store, with_period=True)
+    stored = stored.join(periods, ["batch", storage.PERIOD], "left_semi")
     kept = stored.join(keys, ["batch", "timestamp_rx"], "left_anti").select(*schemas.ROLLUP_COLUMNS)
     parts_path = f"{work_dir}/partitions"
     rewritten = storage.conform(ops.rollup_columns(recomputed, stored=True), schemas.ROLLUPS).unionByName(

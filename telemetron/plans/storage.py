@@ -144,12 +144,31 @@ def write_store(rollups: DataFrame, path: str, writers: int = STORE_WRITERS) ->
     )
 
 
+_STORE_SCHEMA = T.StructType(schemas.ROLLUPS.fields + [T.StructField(PERIOD, T.StringType())])
+
+
 def read_store(spark: SparkSession, path: str, with_period: bool = False) -> DataFrame:
-    schema = T.StructType(schemas.ROLLUPS.fields + [T.StructField(PERIOD, T.StringType())])
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    df = spark.read.schema(_STORE_SCHEMA).option("basePath", path).parquet(path)
     return df if with_period else df.select(*schemas.ROLLUP_COLUMNS)
 
 
+def read_store_folders(spark: SparkSession, path: str, batches, periods) -> DataFrame:
+    """Rows of the store folders ``batch=B/period=P`` for B in ``batches`` and
+    P in ``periods`` (with the period column), or no rows if none exists.
+
+    One glob names the folders, so only they are listed; the rest of the
+    store, however large, is never touched.  Granularity names and period
+    strings hold no glob characters.
+    """
+    pattern = f"{path}/batch={{{','.join(sorted(batches))}}}/{PERIOD}={{{','.join(sorted(periods))}}}"
+    try:
+        return spark.read.schema(_STORE_SCHEMA).option("basePath", path).parquet(pattern)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], _STORE_SCHEMA)
+
+
 # -- catalog tables ------------------------------------------------------------
 
 
