@@ -95,7 +95,7 @@ def range_violations(readings: DataFrame, catalog: DataFrame, unit: str = "day",
     For every (bucket of receive time, device) with at least one such
     reading: the number of complete readings, how many lie outside
     [range_low, range_high], and the lowest and highest of those.  Devices
-    without a catalog range are not judged.  The per-device ranges (one row
+    without a catalog range are not checked.  The per-device ranges (one row
     per device) are broadcast when their measured size allows; the
     aggregate's key contains the bucket, so a busy device spreads out.
     """
@@ -105,10 +105,10 @@ def range_violations(readings: DataFrame, catalog: DataFrame, unit: str = "day",
         if size <= broadcast_bytes:
             ranges = F.broadcast(ranges)
     complete = drop_incomplete(readings)
-    judged = complete.join(ranges, complete["device_name"] == ranges["device_id"], "inner")
+    checked = complete.join(ranges, complete["device_name"] == ranges["device_id"], "inner")
     measure = F.col("measure")
     outside = (measure < F.col("range_low")) | (measure > F.col("range_high"))
-    per_bucket = judged.groupBy(
+    per_bucket = checked.groupBy(
         timefn.bucket_start(F.col("timestamp_rx"), unit).alias("timestamp_rx"),
         "device_name",
         "range_low",

@@ -49,7 +49,7 @@ def fetch_granularity(stored: DataFrame, granularity: str) -> DataFrame:
 
     The error row comes from counting at most one matching record (a
     global aggregate always yields one row), so the answer is decided
-    inside the plan, with no driver round trip and no scan past the first
+    inside the plan, with no round trip to the Spark driver and no scan past the first
     match.
     """
     records = fetch_json(stored, granularity)

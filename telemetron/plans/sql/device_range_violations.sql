@@ -36,7 +36,7 @@ FROM ranged
 ), ranges AS (
   SELECT device_id, min(range_low) AS range_low, max(range_high) AS range_high
   FROM catalog WHERE range_low IS NOT NULL AND range_high IS NOT NULL GROUP BY device_id
-), judged AS (
+), checked AS (
   SELECT date_trunc('day', timezone('UTC', r.timestamp_rx)) AS timestamp_rx, r.device_name, g.range_low, g.range_high,
          r.measure, r.measure < g.range_low OR r.measure > g.range_high AS outside
   FROM readings r JOIN ranges g ON r.device_name = g.device_id
@@ -49,6 +49,6 @@ SELECT timestamp_rx, device_name, range_low, range_high,
        count(*) FILTER (WHERE outside) AS out_of_range,
        min(measure) FILTER (WHERE outside) AS lowest_measure,
        max(measure) FILTER (WHERE outside) AS highest_measure
-FROM judged
+FROM checked
 GROUP BY timestamp_rx, device_name, range_low, range_high
 HAVING count(*) FILTER (WHERE outside) > 0

@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-import reference_decoder
+import brute_force_decoder
 from helpers import assert_same_rows, rows
 from telemetron import schemas
 from telemetron.operators import decode
@@ -197,7 +197,7 @@ def test_topic_parts_and_group_filter(spark):
 
 def test_matches_brute_force_decoder_on_odd_messages(spark, odd):
     messages = duckdb.sql(f"SELECT msg_id, value FROM '{odd}/messages.parquet'").fetchall()
-    expected = [r for mid, v in messages for r in reference_decoder.decode_readings(mid, v)]
+    expected = [r for mid, v in messages for r in brute_force_decoder.decode_readings(mid, v)]
     df = spark.createDataFrame(messages, "msg_id long, value string")
     assert_same_rows(rows(decode.decode_readings(df)), expected)
 
