@@ -121,7 +121,9 @@ def live_rollups(
     """
     units = timefn.check_units(units)
     if rocksdb_state:
-        messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        conf = messages.sparkSession.conf
+        conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     complete = drop_incomplete(decode.readings_from_messages(messages))
     state = rollup.rollup_complete(complete, units)
 

@@ -27,3 +27,11 @@ def test_job_runs(spark, request, tables, name):
 def test_unknown_granularity_fails_before_any_work(spark, sf001):
     with pytest.raises(ValueError):
         jobs.rollup_run(spark, sf001, units=["hour", "fortnight"])
+
+
+def test_command_line_writes_a_job_result(spark, sf001, scratch):
+    from telemetron.__main__ import job_names, main
+
+    assert "rollup_run" in job_names() and "rollup_unit" not in job_names()
+    assert main(["rollup_day", sf001, "--output", f"{scratch}/day"]) == 0
+    assert spark.read.parquet(f"{scratch}/day").count() == jobs.rollup_day(spark, sf001).count()
