@@ -15,14 +15,21 @@ import inspect
 import sys
 
 
+def _runnable(fn) -> bool:
+    """A job takes (spark, folder) and has defaults for everything else."""
+    params = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in params[:2]] == ["spark", "folder"] and all(
+        p.default is not inspect.Parameter.empty for p in params[2:]
+    )
+
+
 def job_names() -> list[str]:
     from telemetron.plans import jobs
 
     return sorted(
         name
         for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_") and _runnable(fn)
     )
 
 
