@@ -29,16 +29,22 @@ def shared_root(spark: SparkSession) -> str:
     temporary folder; on a cluster the setting must name shared storage,
     because a machine-local folder would be invisible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    try:
+        context = spark.sparkContext
+    except NotImplementedError:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach") from None
+    if context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    master = context.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="telemetron-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="telemetron-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

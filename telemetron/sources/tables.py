@@ -66,7 +66,12 @@ def spread_narrow_scan(df: DataFrame, *key: str) -> DataFrame:
     With a unique ``key`` the rows are hash-partitioned on it, which places
     every row deterministically; otherwise they are dealt round-robin.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without an RDD view (Spark Connect) leave splitting to the server.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *key) if key else df.repartition(cores)
