@@ -50,13 +50,56 @@ def rollup_columns(rollups: DataFrame, stored: bool) -> DataFrame:
     )
 
 
-def rollup_complete(complete: DataFrame, units, zone: str | None = None, stored: bool = False) -> DataFrame:
+# Units whose buckets nest inside every coarser unit (a week can straddle
+# two months, so it cannot serve as the base of a cascade).
+NESTING_UNITS = ("second", "minute", "hour", "day")
+
+
+def _cascade(complete: DataFrame, units, zone: str | None) -> DataFrame:
+    """Aggregate once at the finest nesting unit, then fan out the partials.
+
+    The first aggregate turns readings into one (sum, count, max, min) row
+    per finest bucket and group; only those rows are fanned out to the
+    coarser units, so a device sending many readings per bucket costs far
+    less hashing than fanning out every reading.
+    """
+    base = next((u for u in NESTING_UNITS if u in units), "day")
+    measure = F.col("measure")
+    partials = complete.groupBy(
+        timefn.bucket_start(F.col("timestamp_rx"), base, zone).alias("_base"), *GROUP_COLUMNS
+    ).agg(
+        F.sum(measure.cast("double")).alias("_sum"),
+        F.count(measure).alias("_n"),
+        F.max(measure).alias("_max"),
+        F.min(measure).alias("_min"),
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(u).alias("batch"), timefn.bucket_start(F.col("_base"), u, zone).alias("timestamp_rx"))
+          for u in units]
+    )
+    fanned = partials.select(F.inline(pairs), *GROUP_COLUMNS, "_sum", "_n", "_max", "_min")
+    return fanned.groupBy("timestamp_rx", *GROUP_COLUMNS, "batch").agg(
+        F.max("_max").alias("maximum_measure"),
+        F.round(F.sum("_sum") / F.sum("_n"), 3).alias("mean_measure"),
+        F.min("_min").alias("minimum_measure"),
+    )
+
+
+def rollup_complete(complete: DataFrame, units, zone: str | None = None, stored: bool = False,
+                    strategy: str = "fanout") -> DataFrame:
     """Roll up readings that are already known to be complete.
 
     ``stored=True`` narrows the mean to FLOAT after rounding, as the rollup
-    table stores it; otherwise it stays DOUBLE.
+    table stores it; otherwise it stays DOUBLE.  ``strategy`` chooses how
+    several units are computed: ``"fanout"`` (one shuffle; every reading is
+    fanned out to each unit before the partial aggregate) or ``"cascade"``
+    (two shuffles; readings are first aggregated at the finest nesting unit
+    and only those partials are fanned out), which pays off when devices
+    send many readings per finest bucket.
     """
     units = timefn.check_units(units)
+    if strategy not in ("fanout", "cascade"):
+        raise ValueError(f"unknown rollup strategy {strategy!r}")
     ts = F.col("timestamp_rx")
     if not units:
         empty = complete.where(F.lit(False)).select(
@@ -73,6 +116,8 @@ def rollup_complete(complete: DataFrame, units, zone: str | None = None, stored:
         )
         grouped = bucketed.groupBy("timestamp_rx", *GROUP_COLUMNS).agg(*measure_aggregates())
         return rollup_columns(grouped.withColumn("batch", F.lit(unit)), stored)
+    if strategy == "cascade":
+        return rollup_columns(_cascade(complete, units, zone), stored)
     pairs = F.array(
         *[F.struct(F.lit(u).alias("batch"), timefn.bucket_start(ts, u, zone).alias("timestamp_rx")) for u in units]
     )
@@ -81,10 +126,11 @@ def rollup_complete(complete: DataFrame, units, zone: str | None = None, stored:
     return rollup_columns(grouped, stored)
 
 
-def rollup(readings: DataFrame, units, zone: str | None = None, stored: bool = False) -> DataFrame:
+def rollup(readings: DataFrame, units, zone: str | None = None, stored: bool = False,
+           strategy: str = "fanout") -> DataFrame:
     """Drop incomplete readings, then roll up at every unit in ``units``."""
     units = timefn.check_units(units)
-    return rollup_complete(drop_incomplete(readings), units, zone, stored)
+    return rollup_complete(drop_incomplete(readings), units, zone, stored, strategy)
 
 
 def rollup_all(readings: DataFrame, stored: bool = False) -> DataFrame:

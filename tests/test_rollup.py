@@ -152,3 +152,18 @@ def test_duplicate_key_audit_counts_versions(spark):
     other = r[:7] + ("v",) + r[8:]
     df = spark.createDataFrame([r, r, r, other, r[:8] + ("day",)], schemas.ROLLUPS)
     assert rows(rollup.duplicate_keys(df)) == [(T(2023, 1, 1), "d", "hour", 4, 2)]
+
+
+@pytest.mark.parametrize("units,zone", [
+    (timefn.STANDARD_UNITS, None),
+    (("week", "month", "quarter", "year"), None),
+    (("minute", "hour", "day", "week"), "Europe/Berlin"),
+    (("hour", "day", "month"), "Asia/Kolkata"),
+])
+def test_cascade_equals_fanout(spark, odd, units, zone):
+    readings = tables.readings(spark, odd)
+    fan = rows(rollup.rollup(readings, units, zone=zone))
+    cascade = rows(rollup.rollup(readings, units, zone=zone, strategy="cascade"))
+    assert_same_rows(cascade, fan)
+    with pytest.raises(ValueError):
+        rollup.rollup(readings, units, strategy="tree")
