@@ -64,20 +64,27 @@ def parse_payload(payload: Column) -> Column:
     return F.from_json(object_text(payload), schemas.PAYLOAD, _PARSE_PAYLOAD)
 
 
-def payload_is_object(payload: Column, parsed: Column) -> Column:
-    """True when the payload text is a readable object.
-
-    The rare partly read payload (a ``metrics`` entry that is not a list of
-    objects) is told apart from an unreadable one by a second, generic
-    parse that runs only for those rows.
+def readable(text: Column, parsed: Column) -> Column:
+    """True when ``text`` is a readable object, judged from its parse.
+
+    A parse with no corrupt-record mark read the whole object.  A marked
+    parse is either unreadable (a syntax error, a bare word such as
+    ``True`` or ``nan``, not an object) or an object with a field of
+    another type than declared; a second, generic parse that runs only for
+    marked rows tells the two apart.
     """
     return (
         F.when(parsed.isNull(), F.lit(False))
         .when(parsed[schemas.CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.from_json(payload, _ANY_OBJECT, _PARSE).isNotNull())
+        .otherwise(F.from_json(object_text(text), _ANY_OBJECT, _PARSE).isNotNull())
     )
 
 
+def payload_is_object(payload: Column, parsed: Column) -> Column:
+    """True when the payload text is a readable object."""
+    return readable(payload, parsed)
+
+
 def payload_metrics(payload: Column, parsed: Column) -> Column:
     """The payload's metric list as structs, one per element.
 
@@ -94,8 +101,11 @@ def payload_metrics(payload: Column, parsed: Column) -> Column:
 
 
 def parse_metric_value(value: Column) -> Column:
-    """A metric's packed value text to device_type, description, measure, unit."""
-    return F.from_json(object_text(value), schemas.METRIC_VALUE, _PARSE)
+    """A metric's packed value text to device_type, description, measure, unit.
+
+    Keep the result only where ``readable(value, parsed)`` holds.
+    """
+    return F.from_json(object_text(value), schemas.METRIC_VALUE, _PARSE_PAYLOAD)
 
 
 # -- encoding ----------------------------------------------------------------

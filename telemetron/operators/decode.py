@@ -56,14 +56,15 @@ def payloads(enveloped: DataFrame, *keep: str) -> DataFrame:
     parsed = enveloped.select("msg_id", *keep, "topic", "payload", "_data",
                               _parse_once(wire.parse_payload(F.col("payload")), "_p"))
     payload, p = F.col("payload"), F.col("_p")
+    ok = wire.payload_is_object(payload, p)
     return parsed.select(
         "msg_id",
         *keep,
         "topic",
         "payload",
         "_data",
-        "_p",
-        wire.payload_is_object(payload, p).alias("_ok"),
+        F.when(ok, p).alias("_p"),
+        ok.alias("_ok"),
         wire.payload_metrics(payload, p).alias("_metrics"),
     )
 
@@ -106,11 +107,17 @@ def decode_metrics(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_value(rows: DataFrame, *keep: str) -> DataFrame:
+    """Add ``_v``, the parsed metric value, null unless the value text is a readable object."""
+    parsed = rows.select(*keep, F.col("_m")["value"].alias("_value"),
+                         wire.parse_metric_value(F.col("_m")["value"]).alias("_v_read"))
+    v = F.col("_v_read")
+    return parsed.select(*keep, F.when(wire.readable(F.col("_value"), v), v).alias("_v"))
+
+
 def decode_metric_value(messages: DataFrame) -> DataFrame:
     """Device type, description, measure and unit packed in each metric value."""
-    rows = _metric_rows(messages, outer=False).select(
-        "msg_id", "metric_index", wire.parse_metric_value(F.col("_m")["value"]).alias("_v")
-    )
+    rows = _with_value(_metric_rows(messages, outer=False), "msg_id", "metric_index")
     v = F.col("_v")
     return rows.select(
         "msg_id",
@@ -142,15 +149,7 @@ def decode_readings(messages: DataFrame, *keep: str) -> DataFrame:
     unreadable message gives one all-null row.  Nothing is filtered or
     de-duplicated, so the same function serves batch replay and streams.
     """
-    rows = _metric_rows(messages, True, *keep).select(
-        "msg_id",
-        *keep,
-        "metric_index",
-        "topic",
-        "_p",
-        "_m",
-        wire.parse_metric_value(F.col("_m")["value"]).alias("_v"),
-    )
+    rows = _with_value(_metric_rows(messages, True, *keep), "msg_id", *keep, "metric_index", "topic", "_p", "_m")
     m, p, v = F.col("_m"), F.col("_p"), F.col("_v")
     return rows.select(
         "msg_id",

@@ -95,10 +95,12 @@ TABLES = {
 
 # -- wire format -----------------------------------------------------------
 #
-# Every leaf is read as text.  Spark's JSON reader turns a number or nested
-# object found where text is declared into its JSON text, and a text field
-# can never fail to convert, so a parse either succeeds whole or fails whole
-# (syntax error, or not an object).  Numbers are converted afterwards.
+# Leaves are read as text (the measure excepted): Spark's JSON reader turns
+# a number or nested object found where text is declared into its JSON
+# text, and a text field never fails to convert.  A syntax error nested
+# inside a field still leaves the fields read before it filled in, so each
+# parsed layer is kept only when its text is a readable object (see
+# ``functions.wire.readable``).
 
 CORRUPT = "_corrupt"
 
@@ -130,6 +132,7 @@ METRIC_VALUE = T.StructType(
         T.StructField("description", T.StringType()),
         T.StructField("measure", T.FloatType()),
         T.StructField("unit", T.StringType()),
+        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 

@@ -114,3 +114,41 @@ def decode_readings(msg_id, value):
             )
         )
     return rows
+
+
+def decode_payload(msg_id, value):
+    """(msg_id, publish_time, seq, timestamp_rx, metrics) of one message."""
+    data = envelope(value)
+    payload = parse_object(data[1] if data and len(data) > 1 else None)
+    if payload is None:
+        return (msg_id, None, None, None, None)
+    metrics = payload.get("metrics")
+    return (
+        msg_id,
+        as_text(payload.get("timestamp")),
+        as_text(payload.get("seq")),
+        epoch_ms(payload.get("timestamp_rx")),
+        len(metrics) if isinstance(metrics, list) else None,
+    )
+
+
+def decode_metrics(msg_id, value):
+    """(msg_id, metric_index, name, timestamp, datatype, string_value, value) rows."""
+    data = envelope(value)
+    payload = parse_object(data[1] if data and len(data) > 1 else None)
+    metrics = payload.get("metrics") if payload else None
+    if not isinstance(metrics, list):
+        return []
+    out = []
+    for i, metric in enumerate(metrics):
+        metric = metric if isinstance(metric, dict) else {}
+        code = metric.get("datatype")
+        code = int(code) if type(code) is int or (isinstance(code, str) and re.fullmatch(r"[+-]?[0-9]+", code)) else None
+        out.append((msg_id, i, as_text(metric.get("name")), as_text(metric.get("timestamp")), code,
+                    as_text(metric.get("stringValue")), as_text(metric.get("value"))))
+    return out
+
+
+def is_malformed(value):
+    data = envelope(value)
+    return data is None or len(data) < 2 or parse_object(data[1]) is None

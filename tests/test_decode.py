@@ -209,9 +209,13 @@ def test_every_layer_view_agrees_with_readings(spark, odd):
     readings = decode.decode_readings(messages).where("metric_index IS NOT NULL")
     values = decode.decode_metric_value(messages)
     times = decode.epoch_to_timestamp(messages)
-    joined = readings.join(values, ["msg_id", "metric_index"]).join(times, ["msg_id", "metric_index"])
-    assert joined.count() == readings.count() == values.count() == times.count()
-    assert decode.decode_metrics(messages).count() == readings.count()
+    assert_same_rows(rows(values), rows(readings.select("msg_id", "metric_index", "device_type", "description",
+                                                        "measure", "unit")))
+    assert_same_rows(rows(times.drop("device_time_text")),
+                     rows(readings.select("msg_id", "metric_index", "timestamp", "timestamp_rx")))
+    metrics = decode.decode_metrics(messages)
+    assert_same_rows(rows(times.select("msg_id", "metric_index", "device_time_text")),
+                     rows(metrics.select("msg_id", "metric_index", "timestamp")))
 
 
 def test_trailing_text_and_single_quoted_envelope_are_undecodable(spark):
@@ -229,3 +233,31 @@ def test_trailing_text_and_single_quoted_envelope_are_undecodable(spark):
     assert got[3]["device_name"] == "device_9"
     malformed = {r["msg_id"] for r in decode.decode_malformed(frame(spark, msgs)).collect()}
     assert malformed == {0, 1, 2}
+
+
+@pytest.mark.parametrize("view", ["payload", "metrics", "malformed"])
+def test_views_match_brute_force_decoder_on_odd_messages(spark, odd, view):
+    messages = duckdb.sql(f"SELECT msg_id, value FROM '{odd}/messages.parquet'").fetchall()
+    df = spark.createDataFrame(messages, "msg_id long, value string")
+    if view == "payload":
+        expected = [brute_force_decoder.decode_payload(m, v) for m, v in messages]
+        got = rows(decode.decode_payload(df))
+    elif view == "metrics":
+        expected = [r for m, v in messages for r in brute_force_decoder.decode_metrics(m, v)]
+        got = rows(decode.decode_metrics(df))
+    else:
+        expected = [(m, v) for m, v in messages if brute_force_decoder.is_malformed(v)]
+        got = rows(decode.decode_malformed(df))
+    assert_same_rows(got, expected)
+
+
+def test_nested_bare_word_nulls_every_payload_field(spark):
+    msg = envelope(TOPIC, payload("[%s]" % metric(value="nan")))
+    assert rows(decode.decode_payload(frame(spark, [msg]))) == [(0, None, None, None, None)]
+
+
+def test_value_field_of_another_type_keeps_the_other_fields(spark):
+    value = '"%s"' % (VALUE_9 % "°C").replace("-4.512", "'-4.512'")
+    out = decode.decode_readings(frame(spark, [envelope(TOPIC, payload("[%s]" % metric(value=value)))])).first()
+    assert (out["device_type"], out["description"], out["measure"], out["unit"]) == (
+        "temperature_transmitter", "Brine temperature", None, "°C")

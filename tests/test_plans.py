@@ -37,6 +37,8 @@ def test_each_wire_layer_is_parsed_once(spark, sf01):
                decode.select_group_messages(tables.messages(spark, sf01), "freezer_hall_a")):
         text = plan(df)
         assert text.count("from_json(StructField(data,") == 1
+        assert text.count("from_json(StructField(timestamp,StringType") <= 1
+        assert text.count("from_json(StructField(device_type,") <= 1
 
 
 def test_fetch_reads_one_partition(spark, scratch, sf01):
