@@ -179,7 +179,8 @@ EDGE_CONFIG_DOC = T.StructType(
                     ),
                 ]
             ),
-        )
+        ),
+        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 

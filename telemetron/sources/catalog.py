@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetron import schemas
+from telemetron.functions import wire
 
 _RANGE = T.ArrayType(T.DoubleType())
 
@@ -22,11 +23,20 @@ def device_catalog(configs: DataFrame) -> DataFrame:
 
     ``range_low`` / ``range_high`` are the smaller and larger of the two
     range numbers whatever their written order; both are null unless the
-    range holds exactly two numbers.  Files that are not JSON objects give
-    no rows.
+    range holds exactly two numbers.  Files that are not readable JSON
+    objects give no rows, even when part of them parsed before an error.
     """
-    parsed = configs.select(
-        "config_id", F.from_json("doc", schemas.EDGE_CONFIG_DOC, {"mode": "PERMISSIVE"}).alias("_doc")
+    read = configs.select(
+        "config_id",
+        "doc",
+        F.from_json(
+            wire.object_text(F.col("doc")),
+            schemas.EDGE_CONFIG_DOC,
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT},
+        ).alias("_read"),
+    )
+    parsed = read.select(
+        "config_id", F.when(wire.readable(F.col("doc"), F.col("_read")), F.col("_read")).alias("_doc")
     )
     entity = F.col("_doc")["mqtt_spb_entity_devices"]
     devices = parsed.select(

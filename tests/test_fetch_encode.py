@@ -143,3 +143,15 @@ def test_unmatched_devices(spark, odd):
     expected = duckdb.sql(f"SELECT device_name, count(*) FROM '{odd}/readings.parquet' "
                           "WHERE device_name = 'VT-9000001' GROUP BY 1").fetchall()
     assert got == expected
+
+
+def test_catalog_file_cut_after_its_devices_gives_no_rows(spark):
+    from telemetron.sources.catalog import device_catalog
+
+    doc = json.dumps({"mqtt_spb_entity_devices": {"configuration": {"spb_group_name": "g", "spb_eon_name": "e"},
+                      "devices": {"a": {"attributes": {"device_id": "a"}, "range": [1, 2]}}},
+                      "miscellaneous": {"interval_ms": 100, "verbose": True}})
+    # Configuration texts made up for the test: one whole, one cut off, one with a bare word.
+    docs = [(1, "p", doc), (2, "q", doc[:-8]), (3, "r", doc.replace("true", "True"))]
+    got = [r["config_id"] for r in device_catalog(spark.createDataFrame(docs, schemas.EDGE_CONFIGS)).collect()]
+    assert got == [1]
