@@ -269,10 +269,21 @@ def rollup_run(spark: SparkSession, folder: str, units=timefn.STANDARD_UNITS) ->
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table replayed as a stream, spread over the local cores."""
+    """The message table replayed as a stream.
+
+    A file stream watches a folder: a table stored as one file is picked
+    out of the tables folder by name, a table stored as a folder of files
+    is watched itself.  A table of fewer files than cores is spread over
+    the cores, as a narrow batch scan would be.
+    """
     session.use_utc(spark)
-    return streams.message_stream(spark, folder, "messages.parquet",
-                                  spread=spark.sparkContext.defaultParallelism)
+    table = tables.table_path(folder, "messages")
+    files = spark.read.schema(schemas.MESSAGES).parquet(table).inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    spread = cores if len(files) < cores else None
+    if len(files) == 1 and files[0].rstrip("/").endswith("/messages.parquet"):
+        return streams.message_stream(spark, folder, "messages.parquet", spread=spread)
+    return streams.message_stream(spark, table, spread=spread)
 
 
 def _await(query) -> None:
