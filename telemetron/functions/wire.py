@@ -32,9 +32,11 @@ def object_text(text: Column) -> Column:
 
     The JSON reader stops after the first complete value, so it would
     accept an object followed by other text; every object text ends with
-    a closing brace, which this checks before parsing.
+    a closing brace, which this checks before parsing.  The byte test
+    settles almost every text; the pattern runs only for texts that do not
+    end in the brace itself (trailing whitespace, or junk).
     """
-    return F.when(text.rlike(r"\}\s*$"), text)
+    return F.when(text.endswith("}"), text).when(text.rlike(r"\}\s*$"), text)
 
 
 def envelope_data(value: Column) -> Column:
