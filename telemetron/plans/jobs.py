@@ -92,6 +92,16 @@ def rollup_all(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.rollup_all(_readings(spark, folder))
 
 
+def rollup_union(spark: SparkSession, folder: str) -> DataFrame:
+    """The six one-granularity rollups stacked (UNION ALL by name).
+
+    Same rows as ``rollup_all``, which computes them in one pass; this
+    form runs each granularity on its own and serves as the cross-check.
+    """
+    readings = _readings(spark, folder)
+    return rollup.stack(*[rollup.rollup(readings, [unit]) for unit in timefn.STANDARD_UNITS])
+
+
 def rollup_zoned_day(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Daily rollup with days following ``zone``'s wall clock."""
     return rollup.rollup(_readings(spark, folder), ["day"], zone=zone)
