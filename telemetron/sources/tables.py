@@ -44,8 +44,9 @@ def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
 def message_lines(spark: SparkSession, path: str) -> DataFrame:
     """Replay raw relay text files, one message per line, as a message table.
 
-    ``msg_id`` is the line's byte offset combined with its file, unique
-    within one read; ``received_at`` and ``relay_topic`` are not known.
+    ``msg_id`` is a 64-bit hash of the file name and the line's position
+    in the read, stable when a task is retried; ``received_at`` and
+    ``relay_topic`` are not known from plain text.
     """
     lines = spark.read.text(path)
     return lines.select(
