@@ -63,8 +63,9 @@ def test_ingest_resumes_after_partial_run(spark, odd, scratch, message_files):
 
 def test_group_ingest(spark, odd, scratch, message_files):
     out = f"{scratch}/group"
-    streams.ingest_group(streams.message_stream(spark, message_files), "dairy_chill_line", out,
-                         f"{scratch}/cp").awaitTermination()
+    for per_trigger in (2, 1):
+        streams.ingest_group(streams.message_stream(spark, message_files, max_files_per_trigger=per_trigger),
+                             "dairy_chill_line", out, f"{scratch}/cp").awaitTermination()
     kept = decode.select_group_messages(tables.messages(spark, odd), "dairy_chill_line")
     assert_same_rows(rows(storage.read_readings(spark, out)), rows(decode.readings_from_messages(kept)))
 
@@ -74,8 +75,9 @@ def test_enrich_stream_equals_batch(spark, odd, scratch, message_files):
 
     catalog = device_catalog(tables.edge_configs(spark, odd))
     out = f"{scratch}/enriched"
-    streams.enrich_stream(streams.message_stream(spark, message_files, max_files_per_trigger=2), catalog, out,
-                          f"{scratch}/cp").awaitTermination()
+    for per_trigger in (2, 3):
+        streams.enrich_stream(streams.message_stream(spark, message_files, max_files_per_trigger=per_trigger),
+                              catalog, out, f"{scratch}/cp").awaitTermination()
     expected = enrich.enrich(decode.readings_from_messages(tables.messages(spark, odd)), catalog)
     assert_same_rows(rows(spark.read.parquet(out)), rows(expected))
 
