@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from telemetron import schemas
 from telemetron.functions import timefn, topic as topicfn, wire
 
-READING_OUTPUT = ("msg_id", "metric_index") + schemas.READING_COLUMNS
-
-
 def _parse_once(parsed: Column, name: str) -> Column:
     """Emit a parsed struct through a one-element generator.
 

@@ -183,14 +183,3 @@ EDGE_CONFIG_DOC = T.StructType(
         T.StructField(CORRUPT, T.StringType()),
     ]
 )
-
-CATALOG_COLUMNS = (
-    "device_id",
-    "device_type",
-    "unit",
-    "description",
-    "group_name",
-    "edge_node",
-    "range_low",
-    "range_high",
-)
