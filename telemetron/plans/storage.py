@@ -123,6 +123,35 @@ def period_of(batch: Column, bucket: Column) -> Column:
 STORE_WRITERS = 4
 
 
+def write_periods(rows: DataFrame, path: str, writers: int = STORE_WRITERS) -> None:
+    """Replace the (batch, period) folders present in ``rows`` (which carry a
+    ``period`` column), clustering each folder into at most ``writers`` files."""
+    salt = F.pmod(F.xxhash64("device_name"), F.lit(writers))
+    (
+        rows.repartition("batch", PERIOD, salt)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch", PERIOD)
+        .parquet(path)
+    )
+
+
+def read_period_folders(spark: SparkSession, path: str, schema, batches, periods) -> DataFrame:
+    """Rows of the folders ``batch=B/period=P`` (B in ``batches``, P in
+    ``periods``) of a (batch, period) table, or no rows if none exists.
+
+    One glob names the folders, so only they are listed.  Granularity
+    names and period strings hold no glob characters.
+    """
+    pattern = f"{path}/batch={{{','.join(sorted(batches))}}}/{PERIOD}={{{','.join(sorted(periods))}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(pattern)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_store(rollups: DataFrame, path: str, writers: int = STORE_WRITERS) -> None:
     """Write rollups into the incremental store layout (batch, period),
     replacing only the (batch, period) partitions present in ``rollups``.
@@ -134,14 +163,7 @@ def write_store(rollups: DataFrame, path: str, writers: int = STORE_WRITERS) ->
     with_period = conform(rollups, schemas.ROLLUPS).withColumn(
         PERIOD, period_of(F.col("batch"), F.col("timestamp_rx"))
     )
-    salt = F.pmod(F.xxhash64("device_name"), F.lit(writers))
-    (
-        with_period.repartition("batch", PERIOD, salt)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", PERIOD)
-        .parquet(path)
-    )
+    write_periods(with_period, path, writers)
 
 
 _STORE_SCHEMA = T.StructType(schemas.ROLLUPS.fields + [T.StructField(PERIOD, T.StringType())])
@@ -153,20 +175,8 @@ def read_store(spark: SparkSession, path: str, with_period: bool = False) -> Dat
 
 
 def read_store_folders(spark: SparkSession, path: str, batches, periods) -> DataFrame:
-    """Rows of the store folders ``batch=B/period=P`` for B in ``batches`` and
-    P in ``periods`` (with the period column), or no rows if none exists.
-
-    One glob names the folders, so only they are listed; the rest of the
-    store, however large, is never touched.  Granularity names and period
-    strings hold no glob characters.
-    """
-    pattern = f"{path}/batch={{{','.join(sorted(batches))}}}/{PERIOD}={{{','.join(sorted(periods))}}}"
-    try:
-        return spark.read.schema(_STORE_SCHEMA).option("basePath", path).parquet(pattern)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], _STORE_SCHEMA)
+    """Rows of the store folders for ``batches`` x ``periods``, with the period column."""
+    return read_period_folders(spark, path, _STORE_SCHEMA, batches, periods)
 
 
 # -- catalog tables ------------------------------------------------------------

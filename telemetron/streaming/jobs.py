@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetron import schemas
 from telemetron.functions import timefn
 from telemetron.operators import decode, enrich, rollup
 from telemetron.operators.clean import drop_incomplete
+from telemetron.plans import storage
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -106,6 +108,7 @@ def live_rollups(
     available_now: bool = True,
     interval: str = "1 second",
     rocksdb_state: bool = True,
+    sink: str = "log",
 ) -> StreamingQuery:
     """Keep per-device rollups of ``units`` up to date as messages arrive.
 
@@ -115,11 +118,19 @@ def live_rollups(
     every group ever seen, and ``rocksdb_state`` (the default) keeps it in
     the RocksDB state store, on local disk with changelog checkpoints,
     rather than on the JVM heap.  The store is fixed when a query first
-    starts from a checkpoint.  Each micro-batch writes the groups it
-    changed to ``updates/epoch=N``, replacing that folder if the batch is
-    retried; ``current_rollups`` reads the latest version of every group.
+    starts from a checkpoint.
+
+    With ``sink="log"`` each micro-batch writes the groups it changed to
+    ``updates/epoch=N`` (cheap to write; ``current_rollups`` reads the
+    latest version of every group).  With ``sink="table"`` each
+    micro-batch merges its changed groups into a compact table at
+    ``updates`` partitioned by (batch, period), rewriting only the folders
+    it touches (``current_table`` reads it).  Both replace their own
+    staging if a batch is retried, so a retry changes nothing.
     """
     units = timefn.check_units(units)
+    if sink not in ("log", "table"):
+        raise ValueError(f"unknown live rollup sink {sink!r}")
     if rocksdb_state:
         conf = messages.sparkSession.conf
         conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -130,15 +141,62 @@ def live_rollups(
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/epoch={epoch_id}")
 
+    def merge_epoch(batch: DataFrame, epoch_id: int) -> None:
+        merge_live_updates(batch, updates, epoch_id)
+
     writer = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_epoch)
+        .foreachBatch(write_epoch if sink == "log" else merge_epoch)
     )
     return _trigger(writer, available_now, interval).start()
 
 
 LIVE_ROLLUP_KEY = ("timestamp_rx", "device_name", "device_type", "description", "unit", "batch")
+LIVE_ROLLUPS = T.StructType(
+    [f if f.name != "mean_measure" else T.StructField("mean_measure", T.DoubleType()) for f in schemas.ROLLUPS.fields]
+)
+_LIVE_TABLE = T.StructType(LIVE_ROLLUPS.fields + [T.StructField(storage.PERIOD, T.StringType())])
+# Read the folders a micro-batch touches by name only up to this many.
+MAX_MERGED_FOLDERS = 1_000
+
+
+def merge_live_updates(batch: DataFrame, table: str, epoch_id: int) -> None:
+    """Merge one micro-batch of changed groups into the live rollup table.
+
+    The changed rows replace their groups' rows; every other row of the
+    touched (batch, period) folders is kept.  Work files live under the
+    table's hidden ``_epochs`` folder, which readers skip.
+    """
+    spark = batch.sparkSession
+    stage = f"{table}/_epochs/epoch={epoch_id}"
+    with_period = batch.select(*LIVE_ROLLUPS.fieldNames()).withColumn(
+        storage.PERIOD, storage.period_of(F.col("batch"), F.col("timestamp_rx"))
+    )
+    with_period.write.mode("overwrite").parquet(f"{stage}/changed")
+    changed = spark.read.schema(_LIVE_TABLE).parquet(f"{stage}/changed")
+    stats = changed.agg(F.count_distinct("batch", storage.PERIOD).alias("folders")).first()
+    if not stats["folders"]:
+        return
+    folders = changed.select("batch", storage.PERIOD).distinct()
+    if stats["folders"] <= MAX_MERGED_FOLDERS:
+        names = folders.collect()
+        current = storage.read_period_folders(
+            spark, table, _LIVE_TABLE, {r["batch"] for r in names}, {r[storage.PERIOD] for r in names}
+        )
+        folders = F.broadcast(folders)
+    else:
+        current = spark.read.schema(_LIVE_TABLE).option("basePath", table).parquet(table)
+    current = current.join(folders, ["batch", storage.PERIOD], "left_semi")
+    kept = current.join(changed.select(*LIVE_ROLLUP_KEY), list(LIVE_ROLLUP_KEY), "left_anti")
+    kept.unionByName(changed).write.mode("overwrite").parquet(f"{stage}/merged")
+    storage.write_periods(spark.read.schema(_LIVE_TABLE).parquet(f"{stage}/merged"), table)
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current live rollups kept by ``sink="table"``."""
+    rows = spark.read.schema(_LIVE_TABLE).option("basePath", table).parquet(table)
+    return rows.select(*LIVE_ROLLUPS.fieldNames())
 
 
 def current_rollups(spark: SparkSession, updates: str) -> DataFrame:

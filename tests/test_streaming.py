@@ -91,3 +91,22 @@ def test_live_rollups_converge_to_batch_rollup(spark, odd, scratch, message_file
     got = rows(streams.current_rollups(spark, updates))
     readings = decode.readings_from_messages(tables.messages(spark, odd))
     assert_same_rows(got, rows(rollup.rollup(readings, ["minute", "hour"])))
+
+
+def test_live_rollup_table_converges_and_survives_restart(spark, odd, scratch, message_files):
+    table, cp = f"{scratch}/live", f"{scratch}/cp"
+    streams.live_rollups(streams.message_stream(spark, message_files, max_files_per_trigger=1), table, cp,
+                         ("minute", "hour"), sink="table").awaitTermination()
+    streams.live_rollups(streams.message_stream(spark, message_files), table, cp, ("minute", "hour"),
+                         sink="table").awaitTermination()
+    got = rows(streams.current_table(spark, table))
+    readings = decode.readings_from_messages(tables.messages(spark, odd))
+    assert_same_rows(got, rows(rollup.rollup(readings, ["minute", "hour"])))
+    # A retried last micro-batch merges the same changes again and changes nothing.
+    import os
+
+    last = max(int(d.split("=")[1]) for d in os.listdir(f"{table}/_epochs"))
+    before = rows(streams.current_table(spark, table))
+    spark.read.parquet(f"{table}/_epochs/epoch={last}/changed").drop("period").write.parquet(f"{scratch}/replay")
+    streams.merge_live_updates(spark.read.parquet(f"{scratch}/replay"), table, last)
+    assert_same_rows(rows(streams.current_table(spark, table)), before)
