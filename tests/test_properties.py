@@ -56,3 +56,70 @@ def test_rollup_ignores_partitioning_and_matches_union(spark, generated, parts):
     together = rows(rollup.rollup_all(df.repartition(parts)))
     apart = rollup.stack(*[rollup.rollup(df.coalesce(1), [u]) for u in ("second", "minute", "hour", "day", "month", "year")])
     assert_same_rows(together, rows(apart))
+
+
+epoch_text = st.one_of(
+    st.integers(min_value=-10**20, max_value=10**20).map(str),
+    st.integers(min_value=-10**15, max_value=10**15).map(lambda n: f"+{n}" if n >= 0 else str(n)),
+    st.text(alphabet="0123456789+-.eE abc", max_size=16),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(epoch_text, min_size=1, max_size=200))
+def test_epoch_guard_follows_the_integer_rule(spark, texts):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from telemetron.functions import timefn
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.unix_millis(timefn.epoch_ms_to_timestamp(F.col("t")))).collect()]
+
+    def rule(t):
+        if not re.fullmatch(r"[+-]?[0-9]+", t):
+            return None
+        n = int(t)
+        return n if timefn.MIN_EPOCH_MS <= n <= timefn.MAX_EPOCH_MS else None
+
+    assert got == [rule(t) for t in texts]
+
+
+def python_bucket(ms: int, unit: str, zone: str | None) -> int:
+    from zoneinfo import ZoneInfo
+
+    tz = ZoneInfo(zone) if zone else dt.timezone.utc
+    t = (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=ms)).astimezone(tz)
+    if unit == "second":
+        b = t.replace(microsecond=0)
+    elif unit == "minute":
+        b = t.replace(second=0, microsecond=0)
+    elif unit == "hour":
+        b = t.replace(minute=0, second=0, microsecond=0)
+    else:
+        d = t.date()
+        if unit == "week":
+            d = d - dt.timedelta(days=d.weekday())
+        elif unit == "month":
+            d = d.replace(day=1)
+        elif unit == "quarter":
+            d = d.replace(month=(d.month - 1) // 3 * 3 + 1, day=1)
+        elif unit == "year":
+            d = d.replace(month=1, day=1)
+        b = dt.datetime(d.year, d.month, d.day, tzinfo=tz)
+    return int((b - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(milliseconds=1))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(min_value=-2_208_988_800_000, max_value=4_102_444_800_000), min_size=1, max_size=100))
+def test_buckets_follow_the_calendar(spark, stamps):
+    from pyspark.sql import functions as F
+
+    from telemetron.functions import timefn
+
+    df = spark.createDataFrame([(m,) for m in stamps], "ms long").select(F.timestamp_millis("ms").alias("ts"))
+    cases = [(u, None) for u in timefn.UNITS] + [("day", "Europe/Berlin"), ("hour", "Asia/Kolkata")]
+    got = df.select(*[F.unix_millis(timefn.bucket_start(F.col("ts"), u, z)) for u, z in cases]).collect()
+    for m, row in zip(stamps, got):
+        assert list(row) == [python_bucket(m, u, z) for u, z in cases]
