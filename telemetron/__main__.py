@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m telemetron JOB TABLES_FOLDER [--output PATH] [--show N]
-    spark-submit telemetron/__main__.py JOB TABLES_FOLDER --output PATH
+    spark-submit --py-files telemetron.zip telemetron/__main__.py JOB TABLES_FOLDER --output PATH
 
 JOB is a function of ``telemetron.plans.jobs`` (``rollup_run``,
 ``decode_readings``, ...).  With ``--output`` the result is written as
