@@ -155,3 +155,38 @@ def test_catalog_file_cut_after_its_devices_gives_no_rows(spark):
     docs = [(1, "p", doc), (2, "q", doc[:-8]), (3, "r", doc.replace("true", "True"))]
     got = [r["config_id"] for r in device_catalog(spark.createDataFrame(docs, schemas.EDGE_CONFIGS)).collect()]
     assert got == [1]
+
+
+def test_enrich_without_broadcast_splits_a_hot_device(spark, odd):
+    from pyspark.sql import functions as F
+
+    from telemetron.operators import enrich
+    from telemetron.sources.catalog import device_catalog
+
+    readings = tables.readings(spark, odd)
+    hot = readings.where(F.col("device_name") == "VT-9000001")
+    # One device holding over a third of the rows.
+    skewed = readings.unionByName(hot).unionByName(hot).unionByName(hot)
+    catalog = device_catalog(tables.edge_configs(spark, odd))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = enrich.enrich(skewed, catalog, broadcast_bytes=None)
+        assert len(joined.collect()) == skewed.count()
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in final and "skew=true" in final
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
