@@ -56,34 +56,42 @@ def rollup_unit(spark: SparkSession, folder: str, unit: str) -> DataFrame:
 
 
 def rollup_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device max / mean / min per second of receive time."""
     return rollup_unit(spark, folder, "second")
 
 
 def rollup_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device max / mean / min per minute of receive time."""
     return rollup_unit(spark, folder, "minute")
 
 
 def rollup_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device max / mean / min per hour of receive time."""
     return rollup_unit(spark, folder, "hour")
 
 
 def rollup_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device max / mean / min per UTC day of receive time."""
     return rollup_unit(spark, folder, "day")
 
 
 def rollup_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device max / mean / min per week (Monday start) of receive time."""
     return rollup_unit(spark, folder, "week")
 
 
 def rollup_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device max / mean / min per month of receive time."""
     return rollup_unit(spark, folder, "month")
 
 
 def rollup_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device max / mean / min per quarter of receive time."""
     return rollup_unit(spark, folder, "quarter")
 
 
 def rollup_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-device max / mean / min per year of receive time."""
     return rollup_unit(spark, folder, "year")
 
 
@@ -127,14 +135,17 @@ def rollups_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_rows(spark: SparkSession, folder: str, granularity: str = "HOUR") -> DataFrame:
+    """Stored rollups of one granularity (matched lower-cased), as rows."""
     return fetch.fetch_rows(_rollups(spark, folder), granularity)
 
 
 def fetch_json(spark: SparkSession, folder: str, granularity: str = "day") -> DataFrame:
+    """Stored rollups of one granularity as API JSON records; none when nothing matches."""
     return fetch.fetch_json(_rollups(spark, folder), granularity)
 
 
 def fetch_granularity(spark: SparkSession, folder: str, granularity: str = "hour") -> DataFrame:
+    """API JSON records of one granularity, or the single not-found error object."""
     return fetch.fetch_granularity(_rollups(spark, folder), granularity)
 
 
@@ -161,38 +172,47 @@ def rollups_partitioned_write(spark: SparkSession, folder: str, granularity: str
 
 
 def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic and payload text of every relay message."""
     return decode.decode_envelope(_messages(spark, folder))
 
 
 def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish time, sequence number, receive time and metric count per message."""
     return decode.decode_payload(_messages(spark, folder))
 
 
 def decode_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per metric of every readable payload, with its raw fields."""
     return decode.decode_metrics(_messages(spark, folder))
 
 
 def decode_metric_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Device type, description, measure and unit packed in each metric value."""
     return decode.decode_metric_value(_messages(spark, folder))
 
 
 def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat readings, one per metric, keeping partial and undecodable messages."""
     return decode.decode_readings(_messages(spark, folder))
 
 
 def decode_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay messages that cannot be decoded at all."""
     return decode.decode_malformed(_messages(spark, folder))
 
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Device and receive times of every metric as guarded timestamps."""
     return decode.epoch_to_timestamp(_messages(spark, folder))
 
 
 def topic_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Namespace, group, message type, edge node and device of every topic."""
     return decode.topic_parts(_messages(spark, folder))
 
 
 def select_group_messages(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Messages of one Sparkplug group, as its relay topic receives them."""
     return decode.select_group_messages(_messages(spark, folder), group)
 
 
@@ -210,14 +230,17 @@ def wrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_catalog_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per device configured in the edge-node files."""
     return _catalog(spark, folder)
 
 
 def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading with its catalog attributes (null for unknown devices)."""
     return enrich.enrich(_readings(spark, folder), _catalog(spark, folder))
 
 
 def enrich_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that send readings but have no catalog entry."""
     return enrich.unmatched_devices(_readings(spark, folder), _catalog(spark, folder))
 
 
