@@ -19,4 +19,5 @@ def topic_parts(topic: Column) -> list[Column]:
 
 
 def group_of(topic: Column) -> Column:
+    """The Sparkplug group: the second part of the topic."""
     return topic_part(topic, 1)

@@ -48,10 +48,12 @@ def envelope_data(value: Column) -> Column:
 
 
 def envelope_topic(data: Column) -> Column:
+    """Element 0 of the envelope's data array: the Sparkplug topic."""
     return F.get(data, 0)
 
 
 def envelope_payload(data: Column) -> Column:
+    """Element 1 of the envelope's data array: the payload text."""
     return F.get(data, 1)
 
 

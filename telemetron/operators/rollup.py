@@ -27,6 +27,7 @@ ROLLUP_KEY = ("timestamp_rx", "device_name", "batch")
 
 
 def measure_aggregates() -> list[Column]:
+    """Max, mean rounded half away from zero to 3 places, and min of ``measure``."""
     measure = F.col("measure")
     return [
         F.max(measure).alias("maximum_measure"),
@@ -36,6 +37,7 @@ def measure_aggregates() -> list[Column]:
 
 
 def rollup_columns(rollups: DataFrame, stored: bool) -> DataFrame:
+    """Rollup rows in table column order; ``stored`` narrows the mean to FLOAT."""
     mean = F.col("mean_measure")
     return rollups.select(
         "timestamp_rx",

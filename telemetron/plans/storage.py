@@ -31,6 +31,7 @@ def write_readings(readings: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """A readings table with its declared schema."""
     return spark.read.schema(schemas.READINGS).parquet(path)
 
 
@@ -50,6 +51,7 @@ def write_rollups(rollups: DataFrame, path: str) -> None:
 
 
 def append_rollups(rollups: DataFrame, path: str) -> None:
+    """Append rollups to a batch-partitioned table (used behind the key check)."""
     conform(rollups, schemas.ROLLUPS).write.mode("append").partitionBy("batch").parquet(path)
 
 
@@ -80,6 +82,7 @@ def export_json(stored: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Exported JSON records with the granularity of their folder."""
     return spark.read.schema("value STRING, batch STRING").text(path).select(
         "batch", F.col("value").alias("json")
     )
@@ -170,6 +173,7 @@ _STORE_SCHEMA = T.StructType(schemas.ROLLUPS.fields + [T.StructField(PERIOD, T.S
 
 
 def read_store(spark: SparkSession, path: str, with_period: bool = False) -> DataFrame:
+    """The whole incremental store, optionally with its period column."""
     df = spark.read.schema(_STORE_SCHEMA).option("basePath", path).parquet(path)
     return df if with_period else df.select(*schemas.ROLLUP_COLUMNS)
 

@@ -9,6 +9,7 @@ from telemetron import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in a tables folder (a file or a folder of files)."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -22,22 +23,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flat readings."""
     return read_table(spark, folder, "readings")
 
 
 def rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rollup table."""
     return read_table(spark, folder, "rollups")
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw relay message table."""
     return read_table(spark, folder, "messages")
 
 
 def edge_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge-node configuration files, one row per file."""
     return read_table(spark, folder, "edge_configs")
 
 
 def fetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of fetch calls to the rollup API."""
     return read_table(spark, folder, "fetch_requests")
 
 
