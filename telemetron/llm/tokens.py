@@ -3,66 +3,71 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterable
 
 import numpy as np
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Encode texts with a word-level vocabulary file of the ``tokenizers`` library.
 
     The vocabulary drops white space and never joins characters across it, so
-    the ids of a text are those of its space-separated words in order.  Ids of
-    words are remembered, up to ``max_words`` at a time, which bounds memory;
-    then the memory starts afresh.  A vocabulary that keeps white space is
+    the ids of a text are those of its space-separated words in order.  The
+    dictionary remembers the ids of up to ``max_words`` words, which bounds
+    memory, and then starts afresh.  A vocabulary that keeps white space is
     refused.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._has_added = re.compile(b"|".join(re.escape(t.content.encode()) for t in added) or b"$.").search
         self._max_words = max_words
-        self._words: dict[bytes, bytes] = {}
         self._parts: dict[str, bytes] = {}
         if self._encode_whole("a b") != self._encode_whole("a \n b") or self._encode_whole(" "):
             raise ValueError(f"{path} keeps white space, so words can't be encoded one by one")
 
     def encode(self, text: bytes | None) -> np.ndarray:
         """Ids of UTF-8 ``text``; null counts as empty."""
-        words = (text or b"").split()
-        known = self._words
-        missing = {w for w in words if w not in known}
-        if missing:
-            if len(known) + len(missing) > self._max_words:
-                known.clear()
-                self._parts.clear()
-                missing = set(words)
-            for word in missing:
-                known[word] = self._encode_word(word)
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or b"").split())), "<u4")
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self._max_words:
+            self.clear()
+            self._parts.clear()
+        self[word] = ids = self._encode_word(word)
+        return ids
 
     def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        if any(special in word for special in self._special):
+        if self._has_added(word):
             return self._encode_whole(word.decode())
-        if word.isalpha():
-            return self._encode_part(word.decode().lower())
+        letters = word.rstrip(b".,;:!?")
+        if letters.isalpha():  # ASCII letters, then perhaps punctuation: two parts that no rule changes but for case
+            ids = self._encode_part(letters.decode().lower())
+            return ids + self._encode_part(word[len(letters) :].decode()) if len(letters) < len(word) else ids
         text = self._tokenizer.normalizer.normalize_str(word.decode())
         return b"".join([self._encode_part(p) for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)])
 
     def _encode_part(self, part: str) -> bytes:
         ids = self._parts.get(part)
         if ids is None:
-            ids = np.array([t.id for t in self._tokenizer.model.tokenize(part)], "<u4").tobytes()
-            self._parts[part] = ids
+            self._parts[part] = ids = _packed([t.id for t in self._tokenizer.model.tokenize(part)])
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 _open: dict[str, WordTokenizer] = {}
 
 
