@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetron.llm import decontamination, line_dedup, online_packing, quality, secrets_scan, simhash
+from telemetron.llm import (
+    decontamination,
+    line_dedup,
+    online_packing,
+    paragraph_dedup,
+    quality,
+    secrets_scan,
+    simhash,
+    surrogates,
+    token_matrices,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +66,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that occur, exactly or nearly, more than once in the corpus."""
+    return paragraph_dedup.repeated_paragraphs(_documents(spark, folder))
+
+
+def token_matrices_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed rows of token ids."""
+    return token_matrices.token_matrices(_documents(spark, folder))
+
+
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    key = spark.conf.get("telemetron.surrogate.key", "telemetron")
+    return surrogates.pseudonymize(_documents(spark, folder), key).select("doc.doc_id", "doc.text", "replaced")
