@@ -15,12 +15,12 @@ class WordTokenizer(dict):
 
     The vocabulary drops white space and never joins characters across it, so
     the ids of a text are those of its space-separated words in order.  The
-    dictionary remembers the ids of up to ``max_words`` words, which bounds
-    memory, and then starts afresh.  A vocabulary that keeps white space is
+    dictionary remembers the ids of up to ``max_words`` words, and as many of
+    their parts, which bounds memory; a full memory starts afresh.  A vocabulary that keeps white space is
     refused.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -40,7 +40,6 @@ class WordTokenizer(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self._max_words:
             self.clear()
-            self._parts.clear()
         self[word] = ids = self._encode_word(word)
         return ids
 
@@ -60,6 +59,8 @@ class WordTokenizer(dict):
     def _encode_part(self, part: str) -> bytes:
         ids = self._parts.get(part)
         if ids is None:
+            if len(self._parts) >= self._max_words:
+                self._parts.clear()
             self._parts[part] = ids = _packed([t.id for t in self._tokenizer.model.tokenize(part)])
         return ids
 
