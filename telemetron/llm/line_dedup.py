@@ -51,7 +51,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 1
     stay repeated and are treated alike.
 
     Only hashes of lines are shuffled and joined; texts move once, to meet the
-    numbers of the lines they lose.
+    numbers of the lines they lose.  Those numbers grow with the corpus, so
+    they are never broadcast.
     """
     source = numbered(docs, "lines")
     lines = source.select("row", F.col(f"doc.`{site}`").cast("string").alias("site"),
@@ -62,6 +63,6 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 1
         F.collect_set("at").alias("dropped"), F.sum("key.length").alias("chars")), "dropped")
     text = F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
     mostly_own = F.coalesce(F.col("chars") <= max_share * F.length("doc.text"), F.lit(False))
-    return source.join(dropped, "row", "left").select(
+    return source.join(dropped.hint("merge"), "row", "left").select(
         F.when(mostly_own, F.col("doc").withField("text", text)).otherwise(F.col("doc")).alias("doc"),
         F.when(mostly_own, F.size("dropped")).otherwise(0).alias("lines_removed"))

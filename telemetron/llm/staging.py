@@ -16,7 +16,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     so that later joins broadcast it only when it is small.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

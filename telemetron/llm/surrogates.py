@@ -139,5 +139,5 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     between = F.split(text, ANY)
     changed = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit("")))), "")
     untouched = source.where(~F.coalesce(found, F.lit(False))).select("doc", F.lit(0).alias("replaced"))
-    return source.where(found).join(stage(new, "new"), "row").select(
+    return source.where(found).join(stage(new, "new").hint("merge"), "row").select(
         F.col("doc").withField("text", changed).alias("doc"), F.size("new").alias("replaced")).union(untouched)
