@@ -14,7 +14,7 @@ from telemetron.llm.components import connected_components
 from telemetron.llm.staging import stage
 
 BITS = 64
-#: A posting list of more fingerprints is split by further positions before its members are paired.
+#: A posting list of more fingerprints is split by further positions before its members are paired; 16 at least.
 LONGEST_LIST = 256
 _BIT_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
