@@ -18,7 +18,7 @@ STANDARD_UNITS = ("second", "minute", "hour", "day", "month", "year")
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def check_units(units) -> tuple[str, ...]:
@@ -56,11 +56,6 @@ def bucket_start(ts: Column, unit: str, zone: str | None = None) -> Column:
     return F.to_utc_timestamp(F.date_trunc(unit, local), zone)
 
 
-def shift_from_utc(ts: Column, zone: str = "UTC") -> Column:
-    """Render an instant as the wall-clock time of ``zone`` (identity for UTC)."""
-    return ts if zone == "UTC" else F.from_utc_timestamp(ts, zone)
-
-
 def http_date(ts: Column) -> Column:
     """RFC 7231 date in GMT, e.g. 'Thu, 25 Dec 2025 00:00:00 GMT'."""
     return F.date_format(ts, "EEE, dd MMM yyyy HH:mm:ss 'GMT'")

@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 
 from telemetron import schemas
 
-_PARSE = {"mode": "PERMISSIVE"}
-_PARSE_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-_PARSE_PAYLOAD = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+# Without the last option the reader takes bare NaN and Infinity as numbers.
+_PARSE = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+PARSE_JSON = {**_PARSE, "allowSingleQuotes": "false"}
+_PARSE_PAYLOAD = {**_PARSE, "columnNameOfCorruptRecord": schemas.CORRUPT}
 _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 _TEXT_LIST = T.ArrayType(T.StringType())
 
@@ -40,11 +41,18 @@ def object_text(text: Column) -> Column:
 
 
 def envelope_data(value: Column) -> Column:
-    """The envelope's ``data`` array; null when the text is not such an object.
+    """The envelope's ``data`` array; null unless the text is one object whose ``data`` is an array of strings.
 
-    The envelope is strict JSON, so single quotes are not accepted here.
+    The envelope is strict JSON, so single quotes are not accepted here.  The
+    text is read as the only element of an array, because the reader would
+    ignore whatever follows a first object.
     """
-    return F.from_json(object_text(value), schemas.ENVELOPE, _PARSE_JSON)["data"]
+    read = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schemas.ENVELOPE), PARSE_JSON)
+    single = F.filter(F.array(read), lambda objects: F.size(objects) == 1)
+    data = F.filter(F.transform(single, lambda objects: F.get(objects, 0)["data"]), lambda items: F.forall(
+        items, lambda item: F.schema_of_variant(item) == "STRING"))
+    return F.get(F.transform(data, lambda items: F.transform(
+        items, lambda item: F.try_variant_get(item, "$", "string"))), 0)
 
 
 def envelope_topic(data: Column) -> Column:

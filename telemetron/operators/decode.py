@@ -107,7 +107,7 @@ def decode_metrics(messages: DataFrame) -> DataFrame:
 def _with_value(rows: DataFrame, *keep: str) -> DataFrame:
     """Add ``_v``, the parsed metric value, null unless the value text is a readable object."""
     parsed = rows.select(*keep, F.col("_m")["value"].alias("_value"),
-                         wire.parse_metric_value(F.col("_m")["value"]).alias("_v_read"))
+                         _parse_once(wire.parse_metric_value(F.col("_m")["value"]), "_v_read"))
     v = F.col("_v_read")
     return parsed.select(*keep, F.when(wire.readable(F.col("_value"), v), v).alias("_v"))
 

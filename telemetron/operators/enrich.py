@@ -107,7 +107,8 @@ def range_violations(readings: DataFrame, catalog: DataFrame, unit: str = "day",
     complete = drop_incomplete(readings)
     checked = complete.join(ranges, complete["device_name"] == ranges["device_id"], "inner")
     measure = F.col("measure")
-    outside = (measure < F.col("range_low")) | (measure > F.col("range_high"))
+    # Measures are 32-bit, so bounds are compared at that precision: 10.1 lies within a bound of 10.1.
+    outside = (measure < F.col("range_low").cast("float")) | (measure > F.col("range_high").cast("float"))
     per_bucket = checked.groupBy(
         timefn.bucket_start(F.col("timestamp_rx"), unit).alias("timestamp_rx"),
         "device_name",

@@ -24,12 +24,16 @@ def fetch_rows(stored: DataFrame, granularity: str) -> DataFrame:
 def api_record() -> Column:
     """JSON object of a rollup row with the nine upper-case API keys.
 
-    TIMESTAMP_RX becomes an HTTP date in GMT, measures stay JSON numbers and
-    nulls are written as null.
+    TIMESTAMP_RX becomes an HTTP date in GMT and nulls are written as null.
+    Measures are written as doubles, so that they equal the stored 32-bit
+    values at whatever precision a client reads them.
     """
+    def value(name: str) -> Column:
+        return F.col(name).cast("double") if name.endswith("_measure") else F.col(name)
+
     record = F.struct(
         timefn.http_date(F.col("timestamp_rx")).alias("TIMESTAMP_RX"),
-        *[F.col(c).alias(c.upper()) for c in schemas.ROLLUP_COLUMNS[1:]],
+        *[value(c).alias(c.upper()) for c in schemas.ROLLUP_COLUMNS[1:]],
     )
     return F.to_json(record, {"ignoreNullFields": "false"})
 

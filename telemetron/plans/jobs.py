@@ -10,6 +10,7 @@ streams put their output in a fresh folder under the shared checkpoint root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetron import schemas, session
 from telemetron.functions import timefn
@@ -25,7 +26,7 @@ DEFAULT_ZONE = "Europe/Berlin"
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     session.use_utc(spark)
-    return tables.spread_narrow_scan(tables.readings(spark, folder))
+    return tables.readings(spark, folder)
 
 
 def _rollups(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def _rollups(spark: SparkSession, folder: str) -> DataFrame:
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     session.use_utc(spark)
-    return tables.spread_narrow_scan(tables.messages(spark, folder), "msg_id")
+    return tables.messages(spark, folder)
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,22 +302,19 @@ def rollup_run(spark: SparkSession, folder: str, units=timefn.STANDARD_UNITS) ->
 # -- streaming -----------------------------------------------------------------------
 
 
-def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The message table replayed as a stream.
+def _stream(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
+    """The message table replayed as a stream, ``files_per_batch`` files at a time.
 
     A file stream watches a folder: a table stored as one file is picked
     out of the tables folder by name, a table stored as a folder of files
-    is watched itself.  A table of fewer files than cores is spread over
-    the cores, as a narrow batch scan would be.
+    is watched itself.
     """
     session.use_utc(spark)
     table = tables.table_path(folder, "messages")
-    files = spark.read.schema(schemas.MESSAGES).parquet(table).inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    spread = cores if len(files) < cores else None
-    if len(files) == 1 and files[0].rstrip("/").endswith("/messages.parquet"):
-        return streams.message_stream(spark, folder, "messages.parquet", spread=spread)
-    return streams.message_stream(spark, table, spread=spread)
+    file = spark.read.schema(schemas.MESSAGES).parquet(table).select(F.input_file_name()).first()
+    if file and file[0].rstrip("/").endswith("/messages.parquet"):
+        return streams.message_stream(spark, folder, "messages.parquet", files_per_batch)
+    return streams.message_stream(spark, table, max_files_per_trigger=files_per_batch)
 
 
 def _await(query) -> None:

@@ -22,11 +22,6 @@ from telemetron.operators import rollup as ops
 from telemetron.operators.clean import drop_incomplete
 from telemetron.plans import storage
 
-# Broadcast the touched-bucket list only up to this many rows.
-MAX_BROADCAST_TOUCHED = 2_000_000
-# Read touched store folders by name only up to this many folders.
-MAX_LISTED_FOLDERS = 1_000
-
 
 def run_rollup(spark: SparkSession, readings: DataFrame, table: str, units=timefn.STANDARD_UNITS) -> DataFrame:
     """Roll readings up at ``units`` and replace those granularities in ``table``.
@@ -34,13 +29,16 @@ def run_rollup(spark: SparkSession, readings: DataFrame, table: str, units=timef
     Unknown units raise before anything is written; an empty list writes
     nothing.  One scan and one shuffle serve all units.  Other
     granularities in the table stay as they are, and a rerun over the same
-    readings leaves the table unchanged.  Returns the rows written.
+    readings leaves the table unchanged.  Without a complete reading the
+    granularities become empty.  Returns the rows written.
     """
     units = timefn.check_units(units)
     rows = ops.rollup(readings, units, stored=True)
     if not units:
         return storage.conform(rows, schemas.ROLLUPS)
     storage.write_rollups(rows, table)
+    if drop_incomplete(readings).isEmpty():
+        storage.empty_rollups(spark, table, units)
     return storage.read_rollups(spark, table).where(F.col("batch").isin(*units))
 
 
@@ -62,10 +60,12 @@ def append_guarded(spark: SparkSession, readings: DataFrame, table: str, work_di
     return found
 
 
-def _fan_out(complete: DataFrame, units) -> DataFrame:
+def _fan_out(complete: DataFrame, units, cutoff) -> DataFrame:
+    """Each reading once per unit, for buckets that are not over before ``cutoff``."""
     ts = F.col("timestamp_rx")
-    pairs = F.array(*[F.struct(F.lit(u).alias("batch"), timefn.bucket_start(ts, u).alias("timestamp_rx")) for u in units])
-    return complete.select(F.inline(pairs), *ops.GROUP_COLUMNS, "measure")
+    pairs = F.array(*[F.when(ts >= timefn.bucket_start(cutoff, u), F.struct(
+        F.lit(u).alias("batch"), timefn.bucket_start(ts, u).alias("timestamp_rx"))) for u in units])
+    return complete.select(F.inline(F.array_compact(pairs)), *ops.GROUP_COLUMNS, "measure")
 
 
 def merge_touched(
@@ -87,41 +87,28 @@ def merge_touched(
     """
     units = timefn.check_units(units)
     complete = drop_incomplete(readings)
-    ts = F.col("timestamp_rx")
+    ts, since = F.col("timestamp_rx"), F.lit(cutoff).cast("timestamp")
     touched_path = f"{work_dir}/touched"
     (
-        _fan_out(complete.where(ts >= F.lit(cutoff).cast("timestamp")), units)
+        _fan_out(complete.where(ts >= since), units, since)
         .select("batch", "timestamp_rx")
         .distinct()
         .withColumn(storage.PERIOD, storage.period_of(F.col("batch"), ts))
         .write.parquet(touched_path)
     )
     touched = spark.read.parquet(touched_path)
-    stats = touched.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("timestamp_rx").alias("first"),
-        F.count_distinct("batch", storage.PERIOD).alias("folders"),
-    ).first()
-    if stats["n"] == 0:
+    first = touched.agg(F.min("timestamp_rx")).first()[0]
+    if first is None:
         return storage.read_store(spark, store)
     keys = touched.select("batch", "timestamp_rx")
     periods = touched.select("batch", storage.PERIOD).distinct()
-    if stats["n"] <= MAX_BROADCAST_TOUCHED:
-        keys, periods = F.broadcast(keys), F.broadcast(periods)
     # Only readings received from the earliest touched bucket on can fall
     # into a touched bucket; the bound reaches the scan as a pushed filter.
-    candidates = _fan_out(complete.where(ts >= F.lit(stats["first"])), units)
-    hits = candidates.join(keys, ["batch", "timestamp_rx"], "left_semi")
-    recomputed = hits.groupBy("timestamp_rx", *ops.GROUP_COLUMNS, "batch").agg(*ops.measure_aggregates())
-    if stats["folders"] <= MAX_LISTED_FOLDERS:
-        # A short list of folders: read just those instead of listing the store.
-        names = periods.collect()
-        stored = storage.read_store_folders(
-            spark, store, {r["batch"] for r in names}, {r[storage.PERIOD] for r in names}
-        )
-    else:
-        stored = storage.read_store(spark, store, with_period=True)
-    stored = stored.join(periods, ["batch", storage.PERIOD], "left_semi")
+    # They are aggregated before untouched buckets are dropped by the join.
+    recent = _fan_out(complete.where(ts >= F.lit(first)), units, since)
+    groups = recent.groupBy("timestamp_rx", *ops.GROUP_COLUMNS, "batch").agg(*ops.measure_aggregates())
+    recomputed = groups.join(keys, ["batch", "timestamp_rx"], "left_semi")
+    stored = storage.read_store(spark, store, with_period=True).join(periods, ["batch", storage.PERIOD], "left_semi")
     kept = stored.join(keys, ["batch", "timestamp_rx"], "left_anti").select(*schemas.ROLLUP_COLUMNS)
     parts_path = f"{work_dir}/partitions"
     rewritten = storage.conform(ops.rollup_columns(recomputed, stored=True), schemas.ROLLUPS).unionByName(

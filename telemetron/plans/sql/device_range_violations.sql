@@ -38,7 +38,7 @@ FROM ranged
   FROM catalog WHERE range_low IS NOT NULL AND range_high IS NOT NULL GROUP BY device_id
 ), checked AS (
   SELECT date_trunc('day', timezone('UTC', r.timestamp_rx)) AS timestamp_rx, r.device_name, g.range_low, g.range_high,
-         r.measure, r.measure < g.range_low OR r.measure > g.range_high AS outside
+         r.measure, r.measure < CAST(g.range_low AS FLOAT) OR r.measure > CAST(g.range_high AS FLOAT) AS outside
   FROM readings r JOIN ranges g ON r.device_name = g.device_id
   WHERE r.timestamp IS NOT NULL AND r.timestamp_rx IS NOT NULL AND r.topic IS NOT NULL
     AND r.device_name IS NOT NULL AND r.device_type IS NOT NULL AND r.description IS NOT NULL

@@ -9,6 +9,8 @@ the periods that new readings touch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,16 +124,15 @@ def period_of(batch: Column, bucket: Column) -> Column:
     )
 
 
-# Writers per (batch, period) folder of the incremental store.
-STORE_WRITERS = 4
-
-
-def write_periods(rows: DataFrame, path: str, writers: int = STORE_WRITERS) -> None:
+def write_periods(rows: DataFrame, path: str) -> None:
     """Replace the (batch, period) folders present in ``rows`` (which carry a
-    ``period`` column), clustering each folder into at most ``writers`` files."""
-    salt = F.pmod(F.xxhash64("device_name"), F.lit(writers))
+    ``period`` column), clustered by folder.
+
+    Adaptive execution splits a folder's rows by size, so a large one is
+    written by several tasks, even if one device sent all of them.
+    """
     (
-        rows.repartition("batch", PERIOD, salt)
+        rows.hint("rebalance", "batch", PERIOD)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch", PERIOD)
@@ -139,34 +140,16 @@ def write_periods(rows: DataFrame, path: str, writers: int = STORE_WRITERS) -> N
     )
 
 
-def read_period_folders(spark: SparkSession, path: str, schema, batches, periods) -> DataFrame:
-    """Rows of the folders ``batch=B/period=P`` (B in ``batches``, P in
-    ``periods``) of a (batch, period) table, or no rows if none exists.
-
-    One glob names the folders, so only they are listed.  Granularity
-    names and period strings hold no glob characters.
-    """
-    pattern = f"{path}/batch={{{','.join(sorted(batches))}}}/{PERIOD}={{{','.join(sorted(periods))}}}"
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(pattern)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def write_store(rollups: DataFrame, path: str, writers: int = STORE_WRITERS) -> None:
+def write_store(rollups: DataFrame, path: str) -> None:
     """Write rollups into the incremental store layout (batch, period),
     replacing only the (batch, period) partitions present in ``rollups``.
 
-    Rows are clustered by (batch, period) and a device hash into at most
-    ``writers`` files per folder, instead of one small file per task and
-    folder; a busy period is still written by several tasks.
+    Rows are clustered by folder, as ``write_periods`` describes.
     """
     with_period = conform(rollups, schemas.ROLLUPS).withColumn(
         PERIOD, period_of(F.col("batch"), F.col("timestamp_rx"))
     )
-    write_periods(with_period, path, writers)
+    write_periods(with_period, path)
 
 
 _STORE_SCHEMA = T.StructType(schemas.ROLLUPS.fields + [T.StructField(PERIOD, T.StringType())])
@@ -178,11 +161,6 @@ def read_store(spark: SparkSession, path: str, with_period: bool = False) -> Dat
     return df if with_period else df.select(*schemas.ROLLUP_COLUMNS)
 
 
-def read_store_folders(spark: SparkSession, path: str, batches, periods) -> DataFrame:
-    """Rows of the store folders for ``batches`` x ``periods``, with the period column."""
-    return read_period_folders(spark, path, _STORE_SCHEMA, batches, periods)
-
-
 # -- catalog tables ------------------------------------------------------------
 
 
@@ -202,6 +180,13 @@ def create_tables(spark: SparkSession, location: str, database: str = "default")
     )
 
 
+def empty_rollups(spark: SparkSession, table: str, units) -> None:
+    """Leave no rows of the given granularities in a rollup table partitioned by ``batch``."""
+    none = spark.createDataFrame([], T.StructType([f for f in schemas.ROLLUPS.fields if f.name != "batch"]))
+    for unit in units:
+        none.write.mode("overwrite").parquet(f"{table}/batch={unit}")
+
+
 def drop_tables(spark: SparkSession, database: str = "default") -> None:
     """Unregister both tables; only ever called on explicit request.
 
@@ -209,3 +194,12 @@ def drop_tables(spark: SparkSession, database: str = "default") -> None:
     """
     for table in ("readings", "rollups"):
         spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+
+
+def reset_tables(spark: SparkSession, location: str, database: str = "default") -> None:
+    """Make both tables empty, in new folders under ``location``; only ever called on explicit request.
+
+    The files of the earlier tables stay where they are.
+    """
+    drop_tables(spark, database)
+    create_tables(spark, f"{location}/{uuid.uuid4().hex[:12]}", database)

@@ -104,7 +104,7 @@ TABLES = {
 
 CORRUPT = "_corrupt"
 
-ENVELOPE = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
+ENVELOPE = T.StructType([T.StructField("data", T.ArrayType(T.VariantType()))])
 
 METRIC = T.StructType(
     [

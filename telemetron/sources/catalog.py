@@ -32,7 +32,7 @@ def device_catalog(configs: DataFrame) -> DataFrame:
         F.from_json(
             wire.object_text(F.col("doc")),
             schemas.EDGE_CONFIG_DOC,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT},
+            {**wire.PARSE_JSON, "columnNameOfCorruptRecord": schemas.CORRUPT},
         ).alias("_read"),
     )
     parsed = read.select(
@@ -56,7 +56,7 @@ def device_catalog(configs: DataFrame) -> DataFrame:
         attrs["description"].alias("description"),
         "group_name",
         "edge_node",
-        F.from_json(dev["range"], _RANGE, {"mode": "PERMISSIVE"}).alias("_range"),
+        F.from_json(dev["range"], _RANGE, wire.PARSE_JSON).alias("_range"),
     )
     r = F.col("_range")
     two_numbers = (F.size(r) == 2) & F.get(r, 0).isNotNull() & F.get(r, 1).isNotNull()

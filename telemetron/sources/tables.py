@@ -61,24 +61,3 @@ def message_lines(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("string").alias("relay_topic"),
         F.col("value"),
     )
-
-
-def spread_narrow_scan(df: DataFrame, *key: str) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    A large table arrives in many files and row groups, so its scan is
-    already wide and this returns it unchanged.  A small table stored as a
-    single row group would otherwise be decoded and pre-aggregated by one
-    task; repartitioning that little data lets every core work on it.
-    With a unique ``key`` the rows are hash-partitioned on it, which places
-    every row deterministically; otherwise they are dealt round-robin.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Sessions without an RDD view (Spark Connect) leave splitting to the server.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *key) if key else df.repartition(cores)

@@ -29,21 +29,17 @@ def message_stream(
     folder: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-    spread: int | None = None,
 ) -> DataFrame:
     """Relay messages arriving as Parquet files in ``folder``.
 
-    ``spread`` hash-partitions each micro-batch on ``msg_id`` into that many
-    partitions, for sources whose batches arrive in fewer files than there
-    are cores; the placement is deterministic, so a retried batch is the
-    same batch.  Any other streaming DataFrame with ``msg_id`` and ``value``
+    ``max_files_per_trigger`` splits a backlog into micro-batches.  Any other
+    streaming DataFrame with ``msg_id`` and ``value``
     columns (a Kafka topic, for instance) can be passed to the jobs below.
     """
     reader = spark.readStream.schema(schemas.MESSAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
-    return stream.repartition(spread, "msg_id") if spread else stream
+    return reader.parquet(folder)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -157,8 +153,6 @@ LIVE_ROLLUPS = T.StructType(
     [f if f.name != "mean_measure" else T.StructField("mean_measure", T.DoubleType()) for f in schemas.ROLLUPS.fields]
 )
 _LIVE_TABLE = T.StructType(LIVE_ROLLUPS.fields + [T.StructField(storage.PERIOD, T.StringType())])
-# Read the folders a micro-batch touches by name only up to this many.
-MAX_MERGED_FOLDERS = 1_000
 
 
 def merge_live_updates(batch: DataFrame, table: str, epoch_id: int) -> None:
@@ -175,18 +169,8 @@ def merge_live_updates(batch: DataFrame, table: str, epoch_id: int) -> None:
     )
     with_period.write.mode("overwrite").parquet(f"{stage}/changed")
     changed = spark.read.schema(_LIVE_TABLE).parquet(f"{stage}/changed")
-    stats = changed.agg(F.count_distinct("batch", storage.PERIOD).alias("folders")).first()
-    if not stats["folders"]:
-        return
     folders = changed.select("batch", storage.PERIOD).distinct()
-    if stats["folders"] <= MAX_MERGED_FOLDERS:
-        names = folders.collect()
-        current = storage.read_period_folders(
-            spark, table, _LIVE_TABLE, {r["batch"] for r in names}, {r[storage.PERIOD] for r in names}
-        )
-        folders = F.broadcast(folders)
-    else:
-        current = spark.read.schema(_LIVE_TABLE).option("basePath", table).parquet(table)
+    current = spark.read.schema(_LIVE_TABLE).option("basePath", table).parquet(table)
     current = current.join(folders, ["batch", storage.PERIOD], "left_semi")
     kept = current.join(changed.select(*LIVE_ROLLUP_KEY), list(LIVE_ROLLUP_KEY), "left_anti")
     kept.unionByName(changed).write.mode("overwrite").parquet(f"{stage}/merged")

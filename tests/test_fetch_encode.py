@@ -27,7 +27,7 @@ def test_api_record_shape(spark):
     assert set(obj) == KEYS
     assert obj["TIMESTAMP_RX"] == "Thu, 25 Dec 2025 00:00:00 GMT"
     assert obj["DESCRIPTION"] is None and obj["UNIT"] == "°C"
-    assert obj["MAXIMUM_MEASURE"] == 225.123 and obj["MINIMUM_MEASURE"] == -4.25
+    assert obj["MAXIMUM_MEASURE"] == 225.1230010986328 and obj["MINIMUM_MEASURE"] == -4.25
 
 
 def test_fetch_not_found_gives_one_error_object(spark, odd):

@@ -26,17 +26,12 @@ def test_all_granularities_share_one_scan_and_one_shuffle(spark, sf01):
     assert "PushedFilters: [IsNotNull(timestamp), IsNotNull(timestamp_rx)" in text
 
 
-def test_wide_scan_is_not_repartitioned(spark, sf01):
-    wide = tables.readings(spark, sf01).repartition(64)
-    assert tables.spread_narrow_scan(wide) is wide
-
-
 def test_each_wire_layer_is_parsed_once(spark, sf01):
     for df in (decode.decode_readings(tables.messages(spark, sf01)),
                decode.decode_malformed(tables.messages(spark, sf01)),
                decode.select_group_messages(tables.messages(spark, sf01), "freezer_hall_a")):
         text = plan(df)
-        assert text.count("from_json(StructField(data,") == 1
+        assert text.count("from_json(ArrayType(StructType(StructField(data,") == 1
         assert text.count("from_json(StructField(timestamp,StringType") <= 1
         assert text.count("from_json(StructField(device_type,") <= 1
 
@@ -61,3 +56,9 @@ def test_small_catalog_is_broadcast(spark, sf01):
     text = plan(jobs.enrich_readings(spark, sf01))
     assert "BroadcastHashJoin" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_filtered_readings_parse_each_value_once(spark, sf01):
+    readings = decode.readings_from_messages(tables.messages(spark, sf01))
+    text = plan(readings.where("measure > 1 and device_name = 'x' and unit is not null"))
+    assert text.count("from_json(StructField(device_type,") == 1
