@@ -164,7 +164,12 @@ def decode_readings(messages: DataFrame, *keep: str) -> DataFrame:
 
 
 def readings_from_messages(messages: DataFrame) -> DataFrame:
-    """The eight reading columns decoded from messages, as ingest stores them."""
+    """The eight reading columns decoded from messages, as ingest stores them.
+
+    Only ``value`` is needed; ``msg_id`` may be absent, as in a stream of plain text.
+    """
+    if "msg_id" not in messages.columns:
+        messages = messages.withColumn("msg_id", F.lit(None).cast("long"))
     return decode_readings(messages).select(*schemas.READING_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from telemetron import schemas, session
 from telemetron.functions import timefn
-from telemetron.operators import clean, decode, encode, enrich, fetch, rollup
+from telemetron.operators import audit, clean, decode, encode, enrich, fetch, monitor, rollup
 from telemetron.plans import rollup_store, storage
 from telemetron.sources import catalog as catalog_source
 from telemetron.sources import tables
@@ -132,6 +132,32 @@ def rollups_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.duplicate_keys(_rollups(spark, folder))
 
 
+def rollup_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups whose stored rollup is missing, left over or differs from the readings."""
+    return audit.reconcile(_readings(spark, folder), tables.rollups(spark, folder))
+
+
+def rollups_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rollups with unique keys; contradictory rows go to a rejected folder."""
+    out = session.new_run_dir(spark, "repaired-rollups")
+    versions = audit.distinct_versions(_rollups(spark, folder))
+    storage.write_split(versions, F.col("versions") == 1, out)
+    return storage.read_split(spark, out, schemas.ROLLUPS)
+
+
+# -- data flow -----------------------------------------------------------------
+
+
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and worst delivery delay per day and edge node."""
+    return monitor.delivery_delays(_readings(spark, folder))
+
+
+def device_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of more than a day in which a device sent nothing."""
+    return monitor.device_silences(_readings(spark, folder))
+
+
 # -- serving -------------------------------------------------------------------
 
 
@@ -353,3 +379,11 @@ def stream_rollup_live(spark: SparkSession, folder: str, units=("minute", "hour"
     stream = _stream(spark, folder)
     _await(streams.live_rollups(stream, f"{out}/updates", f"{out}/checkpoint", units))
     return streams.current_rollups(spark, f"{out}/updates")
+
+
+def stream_rollup_table(spark: SparkSession, folder: str, units=("minute", "hour")) -> DataFrame:
+    """Live minute and hour rollups in a compact table that every micro-batch merges into."""
+    out = session.new_run_dir(spark, "live-table")
+    stream = _stream(spark, folder)
+    _await(streams.live_rollups(stream, f"{out}/table", f"{out}/checkpoint", units, sink="table"))
+    return storage.conform(streams.current_table(spark, f"{out}/table"), schemas.ROLLUPS)

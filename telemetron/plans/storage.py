@@ -33,8 +33,8 @@ def write_readings(readings: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """A readings table with its declared schema."""
-    return spark.read.schema(schemas.READINGS).parquet(path)
+    """A readings table with its declared schema, including rows that streams appended in subfolders."""
+    return spark.read.schema(schemas.READINGS).option("recursiveFileLookup", True).parquet(path)
 
 
 def write_rollups(rollups: DataFrame, path: str) -> None:
@@ -100,7 +100,12 @@ def split_by_storage_limits(df: DataFrame, text_columns, path: str, mode: str =
     ``_status=rejected``; a row is rejected when any of ``text_columns`` is
     longer than the column limit.
     """
-    status = F.when(clean.fits_storage(text_columns), F.lit("accepted")).otherwise(F.lit("rejected"))
+    write_split(df, clean.fits_storage(text_columns), path, mode)
+
+
+def write_split(df: DataFrame, accepted: Column, path: str, mode: str = "errorifexists") -> None:
+    """Write the rows that meet ``accepted`` and the others to the two sides of a split."""
+    status = F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected"))
     df.withColumn(STATUS, status).write.mode(mode).partitionBy(STATUS).parquet(path)
 
 
@@ -196,10 +201,20 @@ def drop_tables(spark: SparkSession, database: str = "default") -> None:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
 
 
-def reset_tables(spark: SparkSession, location: str, database: str = "default") -> None:
+def reset_tables(spark: SparkSession, location: str, database: str = "default") -> DataFrame:
     """Make both tables empty, in new folders under ``location``; only ever called on explicit request.
 
-    The files of the earlier tables stay where they are.
+    The files of the earlier tables stay where they are.  Returns the row
+    count of each table before and after.
     """
+    names = ("readings", "rollups")
+
+    def count(name: str) -> int:
+        table = f"{database}.{name}"
+        return spark.table(table).count() if spark.catalog.tableExists(table) else 0
+
+    before = {name: count(name) for name in names}
     drop_tables(spark, database)
     create_tables(spark, f"{location}/{uuid.uuid4().hex[:12]}", database)
+    return spark.createDataFrame([(name, before[name], count(name)) for name in names],
+                                 "table_name STRING, rows_before LONG, rows_after LONG")

@@ -8,7 +8,7 @@ DataFrame; joins decide on broadcasting from its measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,13 @@ from telemetron.functions import wire
 _RANGE = T.ArrayType(T.DoubleType())
 
 
+def _last_of_each_key(entries: Column) -> Column:
+    """Key and value of a parsed JSON object; of a repeated key the last value, as JSON readers do."""
+    from_end = F.reverse(F.map_keys(entries))
+    return F.filter(F.map_entries(entries),
+                    lambda entry, i: F.array_position(from_end, entry["key"]) + i == F.size(from_end))
+
+
 def device_catalog(configs: DataFrame) -> DataFrame:
     """One row per configured device, keyed by (config_id, device_key).
 
@@ -43,7 +50,7 @@ def device_catalog(configs: DataFrame) -> DataFrame:
         "config_id",
         entity["configuration"]["spb_group_name"].alias("group_name"),
         entity["configuration"]["spb_eon_name"].alias("edge_node"),
-        F.explode(entity["devices"]).alias("device_key", "_dev"),
+        F.inline(_last_of_each_key(entity["devices"])).alias("device_key", "_dev"),
     )
     dev = F.col("_dev")
     attrs = dev["attributes"]

@@ -59,6 +59,32 @@ def ingest_readings(
     return _trigger(writer, available_now, interval).start(table)
 
 
+def append_readings(
+    messages: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Decode every message and append its readings to a table that may hold earlier rows.
+
+    Only the ``value`` column of ``messages`` is needed.  Each micro-batch has
+    its own folder inside the table, named for the stream and the batch, so a
+    batch that is retried after a stop replaces its own rows and no others.
+    ``storage.read_readings`` reads the whole table.
+    """
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        storage.write_readings(batch, f"{table}/stream-{stream}/{epoch_id}", mode="overwrite")
+
+    writer = (
+        decode.readings_from_messages(messages)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def ingest_group(
     messages: DataFrame,
     group: str,
