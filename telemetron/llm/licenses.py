@@ -3,92 +3,126 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetron.llm.expressions import let
 from telemetron.llm.staging import stage
 
-#: Common notices of each licence, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining "
-            "a copy of this software, MIT License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, "
-                     "with or without modification, are permitted"],
-    "MPL-2.0": ["Subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "proprietary": ["All rights reserved", "Copyright, all rights reserved"],
-}
-NOTICE = r"(?i)licen[cs]|copyright|rights reserved|permission is hereby|redistribution and use|public domain"
+
+def _gnu(kind: str, version: str) -> list[str]:
+    """The title and the usual source headers of a GNU licence."""
+    name = f"GNU {kind} General Public License"
+    return [f"{name} version {version}", f"{name} v{version}", f"version {version} of the {name}",
+            f"is free software; you can redistribute it and/or modify it under the terms of the {name} as published by "
+            f"the Free Software Foundation; either version {version} of the License, or (at your option) any later version",
+            f"under the terms of the {name} version {version} as published by the Free Software Foundation"]
+
+
+#: Short notices and standard headers of each licence, by SPDX identifier where there is one.
+HEADERS = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not "
+                   "use this file except in compliance with the License. You may obtain a copy of the License at"],
+    "MIT": ["the MIT License", "MIT License Copyright"],
+    "ISC": ["the ISC License", "ISC License Copyright"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "GPL-1.0": _gnu("", "1"), "GPL-2.0": _gnu("", "2"), "GPL-3.0": _gnu("", "3"), "AGPL-3.0": _gnu("Affero", "3"),
+    "LGPL-2.0": _gnu("Library", "2"), "LGPL-2.1": _gnu("Lesser", "2.1"), "LGPL-3.0": _gnu("Lesser", "3"),
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["CC0 1.0"],
+    "public-domain": [f"{how} the public domain" for how in ("is in", "placed in", "released into", "released to", "dedicated to")],
+    "proprietary": ["All rights reserved"],
+} | {f"CC-{short}-4.0": [f"CC {short} 4.0", f"Creative Commons {name} 4.0"] for short, name in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()}
+# For comparison only: AGPL-3.0, Unlicense and the permissive licences lack some of their official wording.
+_TEXTS = {path.stem: path.read_text() for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
+#: Headers, identifier tags and full texts of each licence.
+TEMPLATES = {name: [*HEADERS.get(name, []), f"SPDX-License-Identifier: {name}", *([_TEXTS[name]] if name in _TEXTS else [])]
+             for name in sorted({*HEADERS, *_TEXTS})}
+#: Stands beside the notices of many licences, so it counts only where no licence is found.
+LAST_RESORT = "proprietary"
+NOTICE = (r"(?i)licen[cs]|copyright|rights reserved|permission is hereby|redistribution and use|public domain|creative commons"
+          r"|\bcc0\b|\bcc[ -]by\b")
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.(txt|md|rst))?$"
 
 
-def _terms(text: Column) -> Column:
-    """Lower-cased words and numbers of a notice."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+def _runs(text: Column) -> Column:
+    """A hash of every three consecutive words, lower-cased; line ends and comment marks don't count."""
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return let(words, lambda w: F.when(F.size(w) >= 3, F.transform(
+        F.sequence(F.lit(1), F.size(w) - 2), lambda i: F.hash(F.get(w, i - 1), F.get(w, i), F.get(w, i + 1)))))
+
+
+def _template_runs(templates: DataFrame) -> DataFrame:
+    """Runs that occur once in their template: ``run``, ``template``, ``license``, ``at``, ``reach``, ``weight`` and ``total``.
+
+    Runs that few licences have weigh more.  ``reach`` is how far a block may
+    shift against its template by words that were added or left out.
+    """
+    placed = templates.select("template", "license", F.posexplode(_runs(F.col("text"))).alias("at", "run"))
+    once = placed.groupBy("template", "license", "run").agg(F.min("at").alias("at"), F.count("*").alias("n")).where("n = 1")
+    rarity = placed.groupBy("run").agg(F.count_distinct("license").alias("often"))
+    count = templates.agg(F.count_distinct("license").alias("licenses"))
+    weight = F.pow(F.log((F.col("licenses") + 1) / (F.col("often") + 1)) + 1, 2)
+    weighted = stage(once.join(rarity, "run").join(F.broadcast(count)).select(
+        "run", "template", "license", "at", weight.alias("weight")), "template-runs")
+    totals = weighted.groupBy("template").agg(
+        F.sum("weight").alias("total"), F.greatest(F.lit(8), F.floor(F.max("at") / 4)).alias("reach"))
+    return stage(weighted.join(totals, "template"), "templates")
+
 
+def match_blocks(texts: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = 0.7) -> DataFrame:
+    """Best licence of each text (columns ``row`` and ``runs``) that holds a block like one of the templates.
 
-def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES,
-                  least: float = 0.7) -> DataFrame:
-    """Best licence for each distinct notice (column ``notice``), by TF-IDF cosine.
+    A block is as long as its template and may begin anywhere.  Their TF-IDF
+    cosine over runs of three words must reach ``least``; runs of the block
+    that the template lacks weigh as much as those that it misses.  Of several
+    licences the one with most matching text wins, less what it misses.
 
-    Term weights come from all distinct notices and templates together.
-    Returns ``notice``, ``license`` and ``cosine`` for those that reach
-    ``least``; ties go to the first identifier.
+    Returns ``row`` and ``own``, a struct of ``order``, ``license`` and ``cosine``.
     """
-    spark = notices.sparkSession
-    known = spark.createDataFrame([(name, text) for name, texts in templates.items() for text in texts],
-                                  "license string, notice string")
-    texts = notices.select(F.lit(None).cast("string").alias("license"), "notice").union(known)
-    terms = stage(texts.select("license", "notice", F.explode(_terms(F.col("notice"))).alias("term")).groupBy(
-        "license", "notice", "term").agg(F.count("*").alias("tf")), "terms")
-    total = texts.agg(F.count("*").alias("total"))
-    rarity = terms.groupBy("term").agg(F.count("*").alias("df")).join(F.broadcast(total)).select(
-        "term", (F.log((F.col("total") + 1) / (F.col("df") + 1)) + 1).alias("idf"))
-    weighted = stage(terms.join(rarity, "term").select("license", "notice", "term", (F.col("tf") * F.col("idf")).alias("w")),
-                     "weights")
-    norms = weighted.groupBy("license", "notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    ours = weighted.where("license is null").select("notice", "term", "w")
-    theirs = weighted.where("license is not null").select("license", F.col("notice").alias("template"), "term",
-                                                          F.col("w").alias("v"))
-    dots = ours.join(theirs, "term").groupBy("notice", "license", "template").agg(F.sum(F.expr("w * v")).alias("dot"))
-    cosines = dots.join(norms.where("license is null").select("notice", "norm"), "notice").join(
-        norms.where("license is not null").select(F.col("notice").alias("template"), "license", F.col("norm").alias("n2")),
-        ["license", "template"]).select("notice", "license", (F.col("dot") / F.col("norm") / F.col("n2")).alias("cosine"))
-    best = F.min(F.struct((-F.col("cosine")).alias("order"), "license", "cosine"))
-    return cosines.where(F.col("cosine") >= least).groupBy("notice").agg(best.alias("b")).select("notice", "b.license", "b.cosine")
+    spark = texts.sparkSession
+    every = [(name, text) for name, some in templates.items() for text in some]
+    known = _template_runs(spark.createDataFrame([(i, *x) for i, x in enumerate(every)], "template int, license string, text string"))
+    shift = F.floor((F.col("place") - F.col("at")) / F.col("reach"))
+    # Neighbouring bands overlap, so that no block is cut in two.
+    met = texts.select("row", F.posexplode("runs").alias("place", "run")).join(F.broadcast(known), "run").select(
+        "row", "template", "license", "total", "at", "weight", F.explode(F.array(shift, shift + 1)).alias("band")).distinct()
+    cosines = met.groupBy("row", "template", "license", "total", "band").agg(F.sum("weight").alias("shared")).withColumn(
+        "cosine", F.col("shared") / F.col("total")).where(F.col("cosine") >= least)
+    order = F.struct((F.col("license") == LAST_RESORT).alias("last"), (F.col("total") - 2 * F.col("shared")).alias("lacks"))
+    return cosines.groupBy("row").agg(F.min(F.struct(order.alias("order"), "license", F.least("cosine", F.lit(1.0)).alias("cosine"))).alias("own"))
 
 
 def license_scan(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = 0.7) -> DataFrame:
     """The licence of every file.
 
     ``files`` needs ``doc_id``, ``path`` (with ``/`` between folders) and
-    ``text``; other columns are ignored.  Every line of a whole text that
-    speaks of licences or rights is a notice, and counts if its TF-IDF cosine
-    to a template reaches ``least``; a file's closest notice names its licence.
+    ``text``; other columns are ignored.  Every text that speaks of licences
+    or rights is searched for blocks like the notices, headers and full texts
+    in ``templates``, wherever they stand and however they are wrapped; see
+    :func:`match_blocks`.  "All rights reserved" counts only without a licence.
     A file without one takes that of the licence file (``LICENSE``,
     ``COPYING`` or ``NOTICE``) in its nearest ancestor folder.
 
     Returns one row per input row: ``doc_id``, ``path``, ``license`` (null if
     none applies), ``cosine`` and ``inherited_from`` (a folder, or null).  Null
     texts have no notice; files with a null path inherit nothing.  If a folder
-    has several licence files, the closest match counts.  Rows may repeat.
+    has several licence files, the best match counts.  Rows may repeat.
 
-    Only distinct notices are compared, and only notices and paths are shuffled.
+    Texts never move, only the hashed runs that they share with a template.
     """
-    lines = F.transform(F.filter(F.split(F.col("text").cast("string"), "\n"), lambda x: x.rlike(NOTICE)), lambda x: F.trim(x))
+    text = F.col("text").cast("string")
     found = stage(files.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("path").cast("string"),
-                               F.array_distinct(lines).alias("notices")), "notices")
-    each = found.select("row", F.explode("notices").alias("notice"))
-    named = stage(match_notices(each.select("notice").distinct(), templates, least), "licenses")
-    closest = F.min(F.struct((-F.col("cosine")).alias("order"), "license", "cosine")).alias("own")
-    owned = stage(found.select("row", "doc_id", "path").join(each.join(named, "notice").groupBy("row").agg(closest), "row", "left"),
-                  "owned")
+                               F.when(text.rlike(NOTICE), _runs(text)).alias("runs")), "notices")
+    own = stage(match_blocks(found.where("runs is not null").select("row", "runs"), templates, least), "licenses")
+    owned = stage(found.select("row", "doc_id", "path").join(own, "row", "left"), "owned")
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     folders = stage(owned.where(F.col("path").rlike(LICENSE_FILE) & F.col("own").isNotNull()).groupBy(
         folder.alias("folder")).agg(F.min("own").alias("theirs")), "folders")
