@@ -26,25 +26,60 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 PHONE = r"(?<![\w+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])"
+#: One name after a title: an initial, or a word that may have hyphens and apostrophes.
+_NAME = r"(?:\p{Ll}{1,2}['’])?\p{Lu}(?:\.(?=\x20\p{Lu})|[\p{L}\p{M}]*(?:['’-][\p{L}\p{M}]+)*)"
 PERSON = (r"(?<!\p{L})(?:" + "|".join(t for titles in TITLES.values() for t in titles)
-          + r")\.?\x20\p{Lu}\p{Ll}+(?:\x20\p{Lu}\p{Ll}+)?")
-#: Kinds in the order in which they are told apart.
-KINDS = {"email": EMAIL, "phone": PHONE, "address": ADDRESS, "card": CARD, "person": PERSON}
-ANY = "|".join(KINDS.values())
+          + r")\.?(?:\x20(?:(?:von|van|vom|zu|zur|de|del|della|der|den|di|da|do|dos|du|la|le|ten|ter|bin|al)\x20)*" + _NAME + ")+")
+#: A capitalized word, which may be part of a name.
+WORD = r"(?<![\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]+"
+#: Kinds with a shape of their own, in the order in which they are told apart.
+KINDS = {"email": EMAIL, "phone": PHONE, "address": ADDRESS, "card": CARD}
+SHAPED = "|".join(KINDS.values())
 
 
 def _kind(mention: Column) -> Column:
     return F.when(mention.contains("@"), "email").when(mention.startswith("+"), "phone").when(
-        mention.rlike(r"^[0-9]+\.[0-9]+\."), "address").when(mention.rlike("^[0-9]"), "card").otherwise("person")
+        mention.rlike(r"^[0-9]+\.[0-9]+\."), "address").otherwise("card")
 
 
 def _entity(mention: Column) -> Column:
-    """What all mentions of one entity have in common: digits, a lower-cased address, or a title and name."""
+    """What all mentions of one entity have in common: digits, or a lower-cased address."""
     kind = _kind(mention)
     return F.when(kind.isin("phone", "card"), F.regexp_replace(mention, "[^0-9]", "")).when(
         kind == "email", F.lower(mention)).otherwise(mention)
 
 
+def _name_parts(text: Column) -> Column:
+    """Kind and lower-cased word of every part of the titled names in ``text``.
+
+    The last name after a title is the surname, unless a fuller mention in the
+    same text has it as a given name.
+    """
+    titles = F.array(*(F.lit(t.lower()) for some in TITLES.values() for t in some))
+
+    def words(names: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(F.array_join(names, " "), F.lit(WORD), F.lit(0)), F.lower)
+        return F.array_except(found, titles)
+
+    def sorted_out(people: Column) -> Column:
+        def given(gender: str) -> Column:
+            own = F.filter(people, lambda p: F.regexp_replace(p[0], r"\.", "").isin(TITLES[gender]))
+            return words(F.flatten(F.transform(own, lambda p: F.slice(p, F.lit(2), F.greatest(F.size(p) - 2, F.lit(0))))))
+
+        def labelled(found: Column, kind: str) -> Column:
+            return F.transform(found, lambda w: F.struct(F.lit(kind).alias("kind"), w.alias("entity")))
+
+        def parts(x: Column) -> Column:
+            male = F.array_except(x["male"], x["female"])
+            surnames = F.array_except(F.array_except(x["surnames"], x["female"]), x["male"])
+            return F.concat(labelled(x["female"], "female"), labelled(male, "male"), labelled(surnames, "surname"))
+
+        surnames = words(F.transform(people, lambda p: F.element_at(p, -1)))
+        return let(F.struct(given("female").alias("female"), given("male").alias("male"), surnames.alias("surnames")), parts)
+
+    return let(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda m: F.split(m, " ")), sorted_out)
+
+
 def _pick(digest: Column, at: int, values: list[str]) -> Column:
     """One of up to 16 values, chosen by a hex digit of the digest."""
     number = F.conv(F.substring(digest, at, 1), 16, 10).cast("int")
@@ -67,22 +102,23 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         host = F.substring(F.sha2(F.concat(F.lit(key), F.substring_index(entity, "@", -1)), 256), 1, 6)
         email = F.concat(shaped, F.substring(letters, 121 - attempt, attempt), F.lit("@h"), host, F.lit(".example.org"))
         return F.when(kind == "email", email).when(kind == "address", address).when(
-            kind == "person", _person(entity, digest, attempt)).otherwise(number)
+            kind.isin("female", "male", "surname"), _name(kind, entity, digest, attempt)).otherwise(number)
 
     return let(F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(str(attempt))), 512), made)
 
 
-def _person(entity: Column, digest: Column, attempt: int) -> Column:
-    title, names = F.substring_index(entity, " ", 1), F.size(F.split(entity, " ")) - 1
-    female = F.regexp_replace(title, r"\.", "").isin(TITLES["female"])
+def _name(kind: Column, entity: Column, digest: Column, attempt: int) -> Column:
+    """A lower-cased given name or surname; when the common given names are taken, others are made up."""
+    def made(script: str, female_end: str, male_end: str) -> Column:
+        def syllables(n: int) -> Column:
+            return F.concat(*(_pick(digest, 2 + i, SYLLABLES[script]) for i in range(n)))
 
-    def named(script: str) -> Column:
-        given = F.when(female, _pick(digest, 1, GIVEN_NAMES["female"][script])).otherwise(
-            _pick(digest, 1, GIVEN_NAMES["male"][script]))
-        surname = F.initcap(F.concat(*(_pick(digest, 2 + i, SYLLABLES[script]) for i in range(4 + min(attempt, 20)))))
-        return F.when(names > 1, F.concat_ws(" ", title, given, surname)).otherwise(F.concat_ws(" ", title, surname))
+        more = min(attempt, 20)
+        given = {gender: F.concat(syllables(1 + more), F.lit(end)) if attempt else F.lower(_pick(digest, 1, GIVEN_NAMES[gender][script]))
+                 for gender, end in (("female", female_end), ("male", male_end))}
+        return F.when(kind == "female", given["female"]).when(kind == "male", given["male"]).otherwise(syllables(4 + more))
 
-    return F.when(entity.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
+    return F.when(entity.rlike(r"\p{IsCyrillic}"), made("cyrillic", "на", "н")).otherwise(made("latin", "na", "n"))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -113,31 +149,56 @@ def _rendered(mention: Column, surrogate: Column) -> Column:
     return F.when(_kind(mention).isin("phone", "card"), placed).otherwise(surrogate)
 
 
+def _renamed(text: Column, names: Column) -> Column:
+    """``text`` with every capitalized word that ``names`` maps replaced, and how many these are."""
+    def new(word: Column) -> Column:
+        return let(F.element_at(names, F.lower(word)), lambda name: F.when(
+            name.isNull(), word).when(word == F.upper(word), F.upper(name)).otherwise(F.initcap(name)))
+
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    joined = F.array_join(F.zip_with(F.split(text, WORD), F.transform(words, new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return F.struct(joined.alias("text"), F.size(F.filter(words, lambda w: F.map_contains_key(names, F.lower(w)))).alias("n"))
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
-    """Replace e-mail addresses, phone and card numbers, IP addresses and titled names in every text.
+    """Replace e-mail addresses, phone and card numbers, IP addresses and people's names in every text.
 
     ``docs`` needs ``text``.  Returns one row per input row: ``doc``, a struct of
     all input columns with the new ``text``, and ``replaced``, the number of
-    mentions.  An entity has one surrogate throughout the corpus, different
-    entities have different ones, and none equals a real entity.  Surrogates
-    depend on ``key``, keep kind, number format, gender and script, and use
-    reserved mail domains.  Other text stays as it was.  Null and empty texts
-    stay as they are; repeated rows stay repeated.
+    mentions, where each word of a name counts.  An entity has one surrogate
+    throughout the corpus, different entities have different ones, and none
+    equals a real entity.  Surrogates depend on ``key``, keep kind, number
+    format, gender and script, and use reserved mail domains.
+
+    People are found by a title before their name.  Each given name and surname
+    has its own surrogate, so full and short mentions of a person still agree,
+    and these names are replaced wherever they stand in the same text, with or
+    without a title.  Titles and all other text stay as they were.  Null and
+    empty texts stay as they are; repeated rows stay repeated.
 
     Texts without personal data never move; others are joined once with their
     surrogates.
     """
     source = numbered(docs, "personal")
     text = F.col("doc.text").cast("string")
-    found = text.rlike(ANY)
-    mentions = stage(source.where(found).select("row", F.posexplode(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias(
-        "at", "mention")).select("row", "at", "mention", _kind(F.col("mention")).alias("kind"), _entity(F.col("mention")).alias(
-            "entity")), "mentions")
+    found = text.rlike(f"{SHAPED}|{PERSON}")
+    shaped = F.transform(F.regexp_extract_all(text, F.lit(SHAPED), F.lit(0)), lambda m, i: F.struct(
+        i.alias("at"), m.alias("mention"), _kind(m).alias("kind"), _entity(m).alias("entity")))
+    named = F.when(text.rlike(PERSON), F.transform(_name_parts(text), lambda p: F.struct(
+        F.lit(None).cast("int").alias("at"), p["entity"].alias("mention"), p["kind"].alias("kind"), p["entity"].alias("entity"))))
+    mentions = stage(source.where(found).select("row", F.explode(F.concat(shaped, F.coalesce(named, F.array()))).alias(
+        "m")).select("row", "m.*"), "mentions")
     mapping = stage(assign_surrogates(mentions.select("kind", "entity"), key), "mapping")
-    new = mentions.join(mapping, ["kind", "entity"]).groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-        "at", _rendered(F.col("mention"), F.col("surrogate")).alias("new")))).alias("new"))
-    between = F.split(text, ANY)
-    changed = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit("")))), "")
+    new = mentions.join(mapping, ["kind", "entity"]).groupBy("row").agg(
+        F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), F.struct(
+            "at", _rendered(F.col("mention"), F.col("surrogate")).alias("new"))))).alias("new"),
+        F.map_from_entries(F.collect_list(F.when(F.col("at").isNull(), F.struct("mention", "surrogate")))).alias("names"))
+    between = F.transform(F.split(text, SHAPED), lambda part: F.when(F.size("names") > 0, _renamed(part, F.col("names"))).otherwise(
+        F.struct(part.alias("text"), F.lit(0).alias("n"))))
+    changed = let(between, lambda parts: F.struct(
+        F.array_join(F.zip_with(parts, F.col("new"), lambda a, b: F.concat(a["text"], F.coalesce(b["new"], F.lit("")))), "").alias("text"),
+        (F.size("new") + F.aggregate(parts, F.lit(0), lambda n, part: n + part["n"])).alias("replaced")))
     untouched = source.where(~F.coalesce(found, F.lit(False))).select("doc", F.lit(0).alias("replaced"))
-    return source.where(found).join(stage(new, "new").hint("merge"), "row").select(
-        F.col("doc").withField("text", changed).alias("doc"), F.size("new").alias("replaced")).union(untouched)
+    return source.where(found).join(stage(new, "new").hint("merge"), "row", "left").select("doc", F.when(
+        F.col("new").isNotNull(), changed).otherwise(F.struct(text.alias("text"), F.lit(0).alias("replaced"))).alias("changed")).select(
+        F.col("doc").withField("text", F.col("changed.text")).alias("doc"), "changed.replaced").union(untouched)
