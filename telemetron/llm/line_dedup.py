@@ -37,7 +37,7 @@ def shared_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> Dat
         counted.where(F.col("sites") >= min_sites).select("key"))
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 15, max_share: float = 0.5,
+def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 15,
                         site: str = "source") -> DataFrame:
     """Drop lines that occur on ``min_sites`` or more distinct sites from every text.
 
@@ -45,10 +45,10 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 1
     per input row: ``doc``, a struct of all input columns with the new
     ``text``, and ``lines_removed``.  Lines are compared without the spaces
     around them; those of fewer than ``min_chars`` characters always stay.  A
-    text that would lose more than ``max_share`` of its characters is a copy
-    that many sites carry, not a page with boilerplate, and stays whole.
-    Other lines stay as they were, as do null and empty texts.  Repeated rows
-    stay repeated and are treated alike.
+    page loses its shared lines however much of it they are.  Only texts that
+    occur twice or more as a whole stay whole: their lines are shared because
+    the text was copied.  Other lines stay as they were, as do null and empty
+    texts.  Repeated rows stay repeated and are treated alike.
 
     Only hashes of lines are shuffled and joined; texts move once, to meet the
     numbers of the lines they lose.  Those numbers grow with the corpus, so
@@ -59,10 +59,14 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 1
                           F.posexplode(F.split("doc.text", "\n")).alias("at", "line"))
     keyed = stage(lines.where(F.length(F.trim("line")) >= min_chars).select("row", "site", "at", _line_key()), "keys")
     shared = stage(shared_lines(keyed.select("key", "site"), min_sites), "shared")
-    dropped = stage(keyed.join(shared, "key", "left_semi").groupBy("row").agg(
-        F.collect_set("at").alias("dropped"), F.sum("key.length").alias("chars")), "dropped")
+    losing = stage(keyed.join(shared, "key", "left_semi").groupBy("row").agg(F.collect_set("at").alias("dropped")), "losing")
+    whole = F.struct(F.xxhash64("doc.text").alias("hash"), F.length("doc.text").alias("length")).alias("whole")
+    losing = stage(source.select("row", whole).join(losing, "row"), "texts")
+    # Copies lose the same lines, so they all are among these texts.
+    copied = stage(losing.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole"), "copied")
+    dropped = stage(losing.join(copied, "whole", "left_anti").select("row", "dropped"), "dropped")
     text = F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
-    mostly_own = F.coalesce(F.col("chars") <= max_share * F.length("doc.text"), F.lit(False))
+    loses = F.col("dropped").isNotNull()
     return source.join(dropped.hint("merge"), "row", "left").select(
-        F.when(mostly_own, F.col("doc").withField("text", text)).otherwise(F.col("doc")).alias("doc"),
-        F.when(mostly_own, F.size("dropped")).otherwise(0).alias("lines_removed"))
+        F.when(loses, F.col("doc").withField("text", text)).otherwise(F.col("doc")).alias("doc"),
+        F.when(loses, F.size("dropped")).otherwise(0).alias("lines_removed"))
