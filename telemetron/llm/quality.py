@@ -16,8 +16,10 @@ RATES = {
     "word_length": ("word_chars / n_words", 2.0),
     "symbols": ("n_symbols / n_words", 0.1),
     "duplicate_lines": ("n_dup_lines / n_lines", 0.5),
-    "repeated_words": ("n_repeat_words / n_words", 0.5),
+    "repeated_words": ("n_repeat_words / n_words", 0.15),
 }
+#: Rates that are zero in most texts: their limits also keep this many times the distance of the 95th percentile.
+TAILS = {"repeated_words": 3.0}
 
 
 def text_counts(text: Column) -> Column:
@@ -75,7 +77,7 @@ def quality_verdicts(docs: DataFrame, carry: Sequence[str] = ("doc_id",), min_wo
     Documents that pass the base rules feed one quantile sketch per rate,
     language and source.  A document is kept if each rate lies within
     ``spread`` interquartile ranges of its group's median; the limit is never
-    closer than the distance given in ``RATES``.  Sketches merge, so groups of
+    closer than the distance given in ``RATES``, nor than that of ``TAILS``.  Sketches merge, so groups of
     fewer than ``least_rows`` documents use the merged sketch of their
     language, and languages of fewer rows that of the whole corpus.
 
@@ -117,6 +119,7 @@ def _limits(passed: DataFrame, spread: float, least_rows: int) -> DataFrame:
     columns = []
     for name, (_, least) in RATES.items():
         low, middle, high = (F.kll_sketch_get_quantile_double(F.col(f"s.{name}"), F.lit(q)) for q in (0.25, 0.5, 0.75))
-        width = F.greatest(spread * (high - low), F.lit(least))
+        tail = F.kll_sketch_get_quantile_double(F.col(f"s.{name}"), F.lit(0.95)) - middle
+        width = F.greatest(spread * (high - low), TAILS.get(name, 0.0) * tail, F.lit(least))
         columns += [(middle - width).alias(f"{name}_low"), (middle + width).alias(f"{name}_high")]
     return chosen.select("lang", "source", *columns)
