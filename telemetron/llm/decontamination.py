@@ -127,11 +127,12 @@ def positional_index(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame
     return stage(index.select(F.monotonically_increasing_id().alias("row"), "*"), "index")
 
 
-def _anchors(items: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """For each window of each item its term that is rarest in ``texts``, with the item's terms around it.
+def _anchors(items: DataFrame, texts: DataFrame, window: int, several: int = 3) -> DataFrame:
+    """For each window of each item its ``several`` terms that are rarest in ``texts``, with the item's terms around them.
 
-    Neighbouring windows mostly share their rarest term, so an item needs few
-    anchors.  Windows with a term that ``texts`` lack can't occur and get none.
+    Neighbouring windows mostly share their rarest terms, so an item needs few
+    anchors.  Terms that ``texts`` lack are passed over.  Several anchors let
+    a changed passage be found although one of them was what changed.
     """
     words = stage(items.select(F.monotonically_increasing_id().alias("item"), "item_id", F.transform(
         words_column(F.col("text")), lambda w: F.xxhash64(w)).alias("terms")).where("size(terms) > 0"), "items")
@@ -143,10 +144,9 @@ def _anchors(items: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     def rarest(terms, ranks):
         size = F.least(F.size(terms), F.lit(window))
         order = F.transform(terms, lambda _, i: F.element_at(ranks, i))
-        return let(order, lambda order: F.array_distinct(F.transform(
-            F.filter(F.transform(F.sequence(F.lit(1), F.size(terms) - size + 1), lambda s: F.slice(order, s, size)),
-                     lambda ranks: ~F.exists(ranks, lambda r: r.isNull())),
-            lambda ranks: F.array_min(ranks)["position"])))
+        return let(order, lambda order: F.array_distinct(F.flatten(F.transform(
+            F.sequence(F.lit(1), F.size(terms) - size + 1), lambda s: F.transform(F.slice(F.array_sort(F.array_distinct(F.filter(
+                F.slice(order, s, size), lambda r: r.isNotNull()))), 1, several), lambda r: r["position"])))))
 
     at, terms = F.col("at"), F.col("terms")
     start = F.greatest(at - window + 2, F.lit(1))
@@ -178,7 +178,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, near_shar
     words around a rare term lie as close to it in the document, in any
     order).  Repeated rows and ids stay apart; items that share an id count once.
 
-    Postings are kept only for the rarest term of each window, counted over
+    Postings are kept only for the rarest terms of each window, counted over
     all documents.  A posting is joined to the items by its term, and extended
     over the aligned terms on both sides as far as they agree.
     """
