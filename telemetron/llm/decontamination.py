@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Bytes of a word stay, A-Z become a-z, and all other ASCII bytes become spaces.
 _WORD_BYTES = bytes(b if b > 127 or chr(b) in LOWER + "0123456789" else b + 32 if chr(b) in UPPER else 32
                     for b in range(256))
-POSTING = "struct<term:long,position:int,before:array<long>,after:array<long>>"
-_POSTINGS = pa.list_(pa.struct([("term", pa.int64()), ("position", pa.int32()), ("before", pa.list_(pa.int64())),
-                                ("after", pa.list_(pa.int64()))]))
+_INDEX = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("term", pa.int64()),
+                    ("position", pa.int32()), ("before", pa.list_(pa.int64())), ("after", pa.list_(pa.int64()))])
 
 
 def text_words(text: bytes | None) -> list[bytes]:
@@ -100,39 +100,44 @@ def _counts_batch(counts: Counter) -> pa.RecordBatch:
 def positional_index(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     """The positional index of ``docs`` (``doc_id``, ``text``) for ``terms``, staged.
 
-    One row per document: ``row`` (unique), ``doc_id``, ``n_words`` and
-    ``postings``.  A posting holds a term, its position, and the numbers of up
-    to ``reach`` terms before it (nearest first) and after it, so that the
-    lists of its neighbours need not be stored or joined.
+    One row per posting: ``row`` (unique number of the document), ``term``,
+    ``position``, and the numbers of up to ``reach`` terms ``before`` (nearest
+    first) and ``after`` it, so that the lists of its neighbours need not be
+    stored or joined.  One further row per document has a null ``term`` and
+    holds its ``doc_id`` and ``n_words``.  A task holds one batch of texts and a
+    few thousand postings, however many a text has.
     """
     wanted = _filter_of(terms)
 
-    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         known = _Terms(wanted)
         for batch in batches:
-            sizes, postings = [], []
-            for text in batch.column(1):
+            for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 words = text_words(text.as_py())
-                sizes.append(len(words))
-                postings.append([
-                    {"term": number, "position": i, "before": [term(w) for w in words[max(0, i - reach) : i][::-1]],
-                     "after": [term(w) for w in words[i + 1 : i + 1 + reach]]}
-                    for i, number in enumerate(map(known.__getitem__, words)) if number is not None])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(postings, _POSTINGS)],
-                ["doc_id", "n_words", "postings"])
+                yield row, doc_id, len(words), None, None, None, None
+                numbers = map(known.__getitem__, words)
+                for i, number in [(i, number) for i, number in enumerate(numbers) if number is not None]:
+                    yield (row, None, None, number, i, [*map(term, words[max(0, i - reach) : i][::-1])],
+                           [*map(term, words[i + 1 : i + 1 + reach])])
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batched(entries(batches), 4096):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), _INDEX)], schema=_INDEX)
 
-    index = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")).mapInArrow(
-        indexed, f"doc_id long, n_words long, postings array<{POSTING}>")
-    return stage(index.select(F.monotonically_increasing_id().alias("row"), "*"), "index")
+    index = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"),
+                        F.col("text").cast("string").cast("binary")).mapInArrow(
+        indexed, "row long, doc_id long, n_words long, term long, position int, before array<long>, after array<long>")
+    return stage(index, "index")
 
 
 def _anchors(items: DataFrame, texts: DataFrame, window: int, several: int = 3) -> DataFrame:
-    """For each window of each item its ``several`` terms that are rarest in ``texts``, with the item's terms around them.
+    """The terms by which each item is sought, with the item's terms around them.
 
-    Neighbouring windows mostly share their rarest terms, so an item needs few
-    anchors.  Terms that ``texts`` lack are passed over.  Several anchors let
-    a changed passage be found although one of them was what changed.
+    These are the term of each window that is rarest in ``texts``, and the
+    ``several`` rarest of the whole item, so that a changed passage is found
+    although one of them was what changed.  Neighbouring windows mostly share
+    their rarest term, so an item needs few anchors.  Terms that ``texts`` lack
+    are passed over.
     """
     words = stage(items.select(F.monotonically_increasing_id().alias("item"), "item_id", F.transform(
         words_column(F.col("text")), lambda w: F.xxhash64(w)).alias("terms")).where("size(terms) > 0"), "items")
@@ -144,14 +149,14 @@ def _anchors(items: DataFrame, texts: DataFrame, window: int, several: int = 3)
     def rarest(terms, ranks):
         size = F.least(F.size(terms), F.lit(window))
         order = F.transform(terms, lambda _, i: F.element_at(ranks, i))
-        return let(order, lambda order: F.array_distinct(F.flatten(F.transform(
-            F.sequence(F.lit(1), F.size(terms) - size + 1), lambda s: F.transform(F.slice(F.array_sort(F.array_distinct(F.filter(
-                F.slice(order, s, size), lambda r: r.isNotNull()))), 1, several), lambda r: r["position"])))))
+        return let(order, lambda order: F.array_distinct(F.transform(F.concat(
+            F.transform(F.sequence(F.lit(1), F.size(terms) - size + 1), lambda s: F.array_min(F.slice(order, s, size))),
+            F.slice(F.array_sort(F.array_compact(order)), 1, several)), lambda r: r["position"])))
 
     at, terms = F.col("at"), F.col("terms")
     start = F.greatest(at - window + 2, F.lit(1))
     return words.join(ranked, "item").select(
-        "item_id", "terms", F.explode(rarest(terms, F.col("ranks"))).alias("at")).select(
+        "item_id", "terms", F.explode(rarest(terms, F.col("ranks"))).alias("at")).where("at is not null").select(
         "item_id", F.get(terms, at).alias("term"), F.least(F.size(terms), F.lit(window)).alias("least"),
         F.reverse(F.slice(terms, start, at + 1 - start)).alias("item_before"),
         F.slice(terms, at + 2, window - 1).alias("item_after"))
@@ -178,20 +183,18 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, near_shar
     words around a rare term lie as close to it in the document, in any
     order).  Repeated rows and ids stay apart; items that share an id count once.
 
-    Postings are kept only for the rarest terms of each window, counted over
-    all documents.  A posting is joined to the items by its term, and extended
+    Postings are kept only for the rarest term of each window and the few
+    rarest of each item, counted over all documents.  A posting is joined to the items by its term, and extended
     over the aligned terms on both sides as far as they agree.
     """
     anchors = stage(_anchors(items.select("item_id", "text"), docs.select("text"), window), "anchors")
     index = positional_index(docs, anchors, window - 1)
-    left = _agreeing(F.col("p.before"), F.col("item_before"))
-    right = _agreeing(F.col("p.after"), F.col("item_after"))
+    left, right = _agreeing(F.col("before"), F.col("item_before")), _agreeing(F.col("after"), F.col("item_after"))
     around = F.array_distinct(F.concat("item_before", "item_after"))
-    shared = F.size(F.array_intersect(around, F.concat("p.before", "p.after")))
-    met = index.select("row", F.explode("postings").alias("p")).join(
-        anchors, F.col("p.term") == F.col("term")).select(
+    shared = F.size(F.array_intersect(around, F.concat("before", "after")))
+    met = index.where("term is not null").join(anchors, "term").select(
         "row", F.col("item_id").cast("string").alias("item_id"), "least", left.alias("left"), right.alias("right"),
-        F.col("p.position").alias("position"), (shared >= near_share * F.size(around)).alias("near"))
+        "position", (shared >= near_share * F.size(around)).alias("near"))
     exact = F.col("left") + F.col("right") + 1 >= F.col("least")
     hit = F.struct((F.col("position") - F.col("left")).alias("first"),
                    (F.col("position") + F.col("right") + 1).alias("end"))
@@ -200,7 +203,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, near_shar
         F.array_sort(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
         F.array_sort(F.collect_set(F.when(~exact, F.col("item_id")))).alias("near_items"))
     none = F.array().cast("array<string>")
-    return index.select("row", "doc_id", "n_words").join(found, "row", "left").select(
+    return index.where("term is null").select("row", "doc_id", "n_words").join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce(_covered(F.col("hits")), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", none).alias("items"),
         F.coalesce(F.array_except("near_items", "items"), none).alias("near_items"))
