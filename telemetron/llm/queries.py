@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from telemetron.llm import (
     decontamination,
+    filter_audit,
+    lattice_lm,
     line_dedup,
     online_packing,
     paragraph_dedup,
@@ -78,6 +80,17 @@ def token_matrices_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return token_matrices.token_matrices(_documents(spark, folder))
 
 
+def filter_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each language, at every step of every order."""
+    return filter_audit.filter_interactions(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document, learned from the six of seven documents that are not held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return lattice_lm.score_texts(_documents(spark, folder), held_out)
+
+
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data."""
     key = spark.conf.get("telemetron.surrogate.key", "telemetron")
