@@ -19,7 +19,8 @@ from telemetron import schemas
 from telemetron.functions import timefn
 from telemetron.operators import decode, enrich, rollup
 from telemetron.operators.clean import drop_incomplete
-from telemetron.plans import storage
+from telemetron.plans import partial_store, storage
+from telemetron.plans.snapshots import SnapshotTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -174,6 +175,36 @@ def live_rollups(
     return _trigger(writer, available_now, interval).start()
 
 
+def add_to_partials(
+    messages: DataFrame,
+    store: SnapshotTable,
+    checkpoint: str,
+    units=("minute", "hour"),
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep rollups of ``units`` current by adding each micro-batch to a store of partials.
+
+    Nothing but the progress of the stream is kept between micro-batches, so
+    its state doesn't grow with the groups seen.  The store remembers the last
+    micro-batch; one that is retried after a stop counts once.  Late readings
+    count in the bucket of their receive time, however old.  Read the result
+    with ``partial_store.stored_rollups``.
+    """
+    units = timefn.check_units(units)
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        partial_store.add_readings(store, batch, str(epoch_id), units, stream)
+
+    writer = (
+        decode.readings_from_messages(messages)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(add)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 LIVE_ROLLUP_KEY = ("timestamp_rx", "device_name", "device_type", "description", "unit", "batch")
 LIVE_ROLLUPS = T.StructType(
     [f if f.name != "mean_measure" else T.StructField("mean_measure", T.DoubleType()) for f in schemas.ROLLUPS.fields]
