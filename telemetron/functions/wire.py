@@ -29,27 +29,32 @@ _TEXT_LIST = T.ArrayType(T.StringType())
 
 
 def object_text(text: Column) -> Column:
-    """The text when it can be a whole object, otherwise null.
+    """The text when it ends where its first value ends, otherwise null.
 
-    The JSON reader stops after the first complete value, so it would
-    accept an object followed by other text; every object text ends with
-    a closing brace, which this checks before parsing.  The byte test
-    settles almost every text; the pattern runs only for texts that do not
-    end in the brace itself (trailing whitespace, or junk).
+    The JSON reader stops after the first complete value, so it would accept
+    an object followed by other text.  Here the text is followed by a mark,
+    both as elements of one array: only if nothing else stands between them is
+    the mark the second element.  The mark is a hash of the text, which the
+    text can't hold itself.
     """
-    return F.when(text.endswith("}"), text).when(text.rlike(r"\}\s*$"), text)
+    mark = F.xxhash64(text).cast("string")
+    whole = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]") == mark
+    return F.when(text.rlike(r"\}\s*$") & whole, text)
 
 
 def envelope_data(value: Column) -> Column:
     """The envelope's ``data`` array; null unless the text is one object whose ``data`` is an array of strings.
 
-    The envelope is strict JSON, so single quotes are not accepted here.  The
-    text is read as the only element of an array, because the reader would
-    ignore whatever follows a first object.
+    The envelope is strict JSON, so single quotes are not accepted here.  A
+    second object with a mark follows the text, as in ``object_text``, and is
+    read with it in a single parse.
     """
-    read = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schemas.ENVELOPE), PARSE_JSON)
-    single = F.filter(F.array(read), lambda objects: F.size(objects) == 1)
-    data = F.filter(F.transform(single, lambda objects: F.get(objects, 0)["data"]), lambda items: F.forall(
+    mark = F.xxhash64(value)
+    text = F.concat(F.lit("["), value, F.lit(',{"data":['), mark.cast("string"), F.lit("]}]"))
+    read = F.from_json(text, T.ArrayType(schemas.ENVELOPE), PARSE_JSON)
+    whole = F.filter(F.array(read), lambda objects: (F.size(objects) == 2) & (
+        F.try_variant_get(F.get(F.get(objects, 1)["data"], 0), "$", "long") == mark))
+    data = F.filter(F.transform(whole, lambda objects: F.get(objects, 0)["data"]), lambda items: F.forall(
         items, lambda item: F.schema_of_variant(item) == "STRING"))
     return F.get(F.transform(data, lambda items: F.transform(
         items, lambda item: F.try_variant_get(item, "$", "string"))), 0)

@@ -163,6 +163,24 @@ def decode_readings(messages: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def device_births(messages: DataFrame) -> DataFrame:
+    """What each device announced about itself, and when: one row per birth message of a device.
+
+    An attribute is the value of the metric with its name, of several the
+    last; it is null if the message has none.  Births without a receive time
+    are left out.
+    """
+    device, metrics = topicfn.topic_part(F.col("topic"), 4), F.col("_metrics")
+    decoded = payloads(envelopes(messages).where(topicfn.topic_part(F.col("topic"), 2) == "DBIRTH"))
+
+    def announced(name: str) -> Column:
+        return F.get(F.reverse(F.filter(metrics, lambda m: m["name"] == name)), 0)["value"].alias(name)
+
+    return decoded.select("msg_id", device.alias("device_name"), timefn.epoch_ms_to_timestamp(F.col("_p")["timestamp_rx"]).alias(
+        "announced_at"), *map(announced, ("device_type", "description", "unit"))).where(
+            "device_name is not null and announced_at is not null")
+
+
 def readings_from_messages(messages: DataFrame) -> DataFrame:
     """The eight reading columns decoded from messages, as ingest stores them.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from telemetron import schemas
 from telemetron.functions import timefn
@@ -121,3 +122,29 @@ def range_violations(readings: DataFrame, catalog: DataFrame, unit: str = "day",
         F.max(F.when(outside, measure)).alias("highest_measure"),
     )
     return per_bucket.where(F.col("out_of_range") > 0)
+
+
+def attributes_as_of(readings: DataFrame, births: DataFrame) -> DataFrame:
+    """Attach the attributes that each reading's device had last announced when the reading was received.
+
+    ``readings`` needs ``device_name`` and ``timestamp_rx``; ``births`` is what
+    ``decode.device_births`` returns.  Of births at one time the one with the
+    highest ``msg_id`` counts.  Adds ``announced_at``, ``device_type``,
+    ``description`` and ``unit``, all null before a device's first birth.
+
+    Births are gathered per device and day, and each day also gets the last
+    birth before it.  Readings join them by device and day, so a busy device is
+    spread over as many tasks as it has days, and no task sorts its readings.
+    """
+    day = F.date_trunc("day", "timestamp_rx").alias("_day")
+    birth = F.struct("announced_at", "msg_id", "device_type", "description", "unit")
+    born = births.groupBy("device_name", F.date_trunc("day", "announced_at").alias("_day")).agg(
+        F.collect_set(birth).alias("_births"))
+    days = readings.select("device_name", day).distinct().join(born, ["device_name", "_day"], "full")
+    before = Window.partitionBy("device_name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select("device_name", "_day", F.concat(
+        F.coalesce("_births", F.array()), F.array(F.last(F.array_max("_births"), True).over(before))).alias("_births"))
+    found = F.array_max(F.filter("_births", lambda b: b["announced_at"] <= F.col("timestamp_rx")))
+    joined = readings.select("*", day).join(known, ["device_name", "_day"], "left").withColumn("_birth", found)
+    return joined.select(*[joined[c] for c in readings.columns], *[
+        F.col("_birth")[c].alias(c) for c in ("announced_at", "device_type", "description", "unit")])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from telemetron import schemas, session
 from telemetron.functions import timefn
 from telemetron.operators import audit, clean, decode, encode, enrich, fetch, monitor, rollup
-from telemetron.plans import rollup_store, storage
+from telemetron.plans import partial_store, rollup_store, storage
 from telemetron.sources import catalog as catalog_source
 from telemetron.sources import tables
 from telemetron.streaming import jobs as streams
@@ -387,3 +387,23 @@ def stream_rollup_table(spark: SparkSession, folder: str, units=("minute", "hour
     stream = _stream(spark, folder)
     _await(streams.live_rollups(stream, f"{out}/table", f"{out}/checkpoint", units, sink="table"))
     return storage.conform(streams.current_table(spark, f"{out}/table"), schemas.ROLLUPS)
+
+
+def stream_rollup_partials(spark: SparkSession, folder: str, units=("minute", "hour")) -> DataFrame:
+    """Live minute and hour rollups from a store to which every micro-batch adds its partial results."""
+    out = session.new_run_dir(spark, "live-partials")
+    store = partial_store.partial_store(spark, f"{out}/store")
+    _await(streams.add_to_partials(_stream(spark, folder), store, f"{out}/checkpoint", units))
+    return partial_store.stored_rollups(store)
+
+
+def attributes_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading with the attributes that its device had announced by then."""
+    out = session.new_run_dir(spark, "as-of")
+    messages = _messages(spark, folder)
+    readings = decode.decode_readings(messages).where(
+        "device_name is not null and timestamp_rx is not null and measure is not null").select(
+        "msg_id", "metric_index", "device_name", "timestamp_rx", "measure")
+    readings.write.parquet(f"{out}/readings")
+    decode.device_births(messages).write.parquet(f"{out}/births")
+    return enrich.attributes_as_of(spark.read.parquet(f"{out}/readings"), spark.read.parquet(f"{out}/births"))

@@ -19,7 +19,7 @@ from telemetron import schemas
 from telemetron.functions import timefn
 from telemetron.operators import decode, enrich, rollup
 from telemetron.operators.clean import drop_incomplete
-from telemetron.plans import partial_store, storage
+from telemetron.plans import partial_store, readings_store, storage
 from telemetron.plans.snapshots import SnapshotTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -175,6 +175,29 @@ def live_rollups(
     return _trigger(writer, available_now, interval).start()
 
 
+def append_to_table(
+    messages: DataFrame,
+    table: SnapshotTable,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Decode every message and append its readings to a table that may be compacted meanwhile.
+
+    A micro-batch that is retried after a stop is appended once.
+    """
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        readings_store.append(table, batch, str(epoch_id), stream)
+
+    writer = (
+        decode.readings_from_messages(messages)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def add_to_partials(
     messages: DataFrame,
     store: SnapshotTable,

@@ -22,6 +22,9 @@ from telemetron.sources import catalog
     ('{"data": [{"k": 1}, "b"]}', None),
     ('{"data": ["a"]}{"data": ["b"]}', None),
     ('{"data": ["a"]},{"data": ["b"]}', None),
+    ('{"data": ["a", "b"]}] junk', None),
+    ('{"data": ["a"]}, {"data": [0]}] junk', None),
+    ('{"data": ["a"]} \n', ["a"]),
     ('{"data": ["a"], "x": NaN}', None),
     ("{'data': ['a']}", None),
     ("null", None),
@@ -76,3 +79,14 @@ def test_rerun_without_readings_leaves_no_stale_rollups(spark, sf001, scratch):
     assert rollup_store.run_rollup(spark, readings, table, ["hour", "day"]).count()
     assert rollup_store.run_rollup(spark, readings.where("false"), table, ["hour"]).count() == 0
     assert set(r.batch for r in spark.read.schema(schemas.ROLLUPS).parquet(table).select("batch").distinct().collect()) == {"day"}
+
+
+@pytest.mark.parametrize("text, whole", [
+    ("{'seq': '1'}", True), ('{"seq": "}]"} \n', True), ("{'seq': 'it\\'s'}", True), ("{}", True),
+    ("{'seq': '1'} {'seq': '2'}", False), ("{'seq': '1'}, {'seq': '2'}", False), ("{'seq': '1'}{}", False),
+    ("{'seq': '1'}] {}", False), ("{'seq': '1'} x}", False), ("{'seq': '1'}, 'x': {}", False), ("{'seq': '1'", False), ("", False),
+])
+def test_objects_end_with_the_text(spark, text, whole):
+    read = wire.parse_payload(F.col("t"))
+    row = spark.createDataFrame([(text,)], "t string").select(wire.payload_is_object(F.col("t"), read), wire.object_text(F.col("t"))).first()
+    assert row == (whole, text if whole else None)
