@@ -39,7 +39,7 @@ def object_text(text: Column) -> Column:
     """
     mark = F.xxhash64(text).cast("string")
     whole = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]") == mark
-    return F.when(text.rlike(r"\}\s*$") & whole, text)
+    return F.when((text.endswith("}") | text.rlike(r"\}\s*$")) & whole, text)
 
 
 def envelope_data(value: Column) -> Column:
