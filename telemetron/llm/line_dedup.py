@@ -13,10 +13,10 @@ from telemetron.llm.staging import numbered, stage
 ERRORS = 4
 
 
-def _line_key():
-    """Number of a trimmed line; its length makes a chance collision even less likely."""
-    line = F.trim("line")
-    return F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("length")).alias("key")
+def _line_keys(text):
+    """Number of every trimmed line, null for lines without a letter or digit; lengths make chance collisions even less likely."""
+    return F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(r"[\p{L}\p{N}]"), F.struct(
+        F.xxhash64(F.trim(line)).alias("hash"), F.length(F.trim(line)).alias("length"))))
 
 
 def shared_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
@@ -24,47 +24,45 @@ def shared_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> Dat
 
     ``lines`` has columns ``key`` and ``site``.  Each key's sites go into a
     HyperLogLog sketch, merged across tasks by aggregation.  Keys whose
-    estimate lies clearly above the threshold are shared; those near it are
-    counted exactly.  Null sites are no sites.
+    estimate lies clearly above the threshold are shared; only those near it
+    are counted exactly.  Null sites are no sites.
     """
-    sites = lines.where("site is not null").distinct()
+    sites = lines.where("site is not null")
     spread = sites.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(sketch_bits))).alias("sites"))
     margin = ERRORS * 1.04 / 2 ** (sketch_bits / 2) * min_sites + 1
     spread = stage(spread.where(F.col("sites") >= min_sites - margin), "spread")
     unsure = spread.where(F.col("sites") <= min_sites + margin).select("key")
-    counted = sites.join(unsure, "key", "left_semi").groupBy("key").agg(F.count("*").alias("sites"))
+    counted = sites.join(unsure, "key", "left_semi").groupBy("key").agg(F.count_distinct("site").alias("sites"))
     return spread.where(F.col("sites") > min_sites + margin).select("key").union(
         counted.where(F.col("sites") >= min_sites).select("key"))
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 15,
-                        site: str = "source") -> DataFrame:
+def without_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
     """Drop lines that occur on ``min_sites`` or more distinct sites from every text.
 
     ``docs`` needs ``text`` and the column named by ``site``.  Returns one row
     per input row: ``doc``, a struct of all input columns with the new
     ``text``, and ``lines_removed``.  Lines are compared without the spaces
-    around them; those of fewer than ``min_chars`` characters always stay.  A
-    page loses its shared lines however much of it they are.  Only texts that
-    occur twice or more as a whole stay whole: their lines are shared because
-    the text was copied.  Other lines stay as they were, as do null and empty
-    texts.  Repeated rows stay repeated and are treated alike.
+    around them; those without a letter or digit always stay.  A page loses its
+    shared lines however much of it they are, so one that holds nothing else
+    becomes empty.  Texts that are equal as a whole count as one page on one
+    site, so copying a page does not turn its lines into boilerplate.  Other
+    lines stay as they were, as do null and empty texts.  Repeated rows stay
+    repeated and are treated alike.
 
     Only hashes of lines are shuffled and joined; texts move once, to meet the
     numbers of the lines they lose.  Those numbers grow with the corpus, so
     they are never broadcast.
     """
     source = numbered(docs, "lines")
-    lines = source.select("row", F.col(f"doc.`{site}`").cast("string").alias("site"),
-                          F.posexplode(F.split("doc.text", "\n")).alias("at", "line"))
-    keyed = stage(lines.where(F.length(F.trim("line")) >= min_chars).select("row", "site", "at", _line_key()), "keys")
-    shared = stage(shared_lines(keyed.select("key", "site"), min_sites), "shared")
-    losing = stage(keyed.join(shared, "key", "left_semi").groupBy("row").agg(F.collect_set("at").alias("dropped")), "losing")
-    whole = F.struct(F.xxhash64("doc.text").alias("hash"), F.length("doc.text").alias("length")).alias("whole")
-    losing = stage(source.select("row", whole).join(losing, "row"), "texts")
-    # Copies lose the same lines, so they all are among these texts.
-    copied = stage(losing.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole"), "copied")
-    dropped = stage(losing.join(copied, "whole", "left_anti").select("row", "dropped"), "dropped")
+    keyed = stage(source.where("doc.text is not null").select(
+        "row", F.col(f"doc.`{site}`").cast("string").alias("site"), _line_keys(F.col("doc.text")).alias("keys"),
+        F.struct(F.xxhash64("doc.text").alias("hash"), F.length("doc.text").alias("length")).alias("whole")), "keys")
+    pages = stage(keyed.groupBy("whole").agg(F.min(F.struct(F.col("site").isNull(), "row")).alias("first")).select("first.row"), "pages")
+    lines = keyed.join(pages, "row", "left_semi").select("site", F.explode("keys").alias("key")).where("key is not null")
+    shared = stage(shared_lines(lines, min_sites), "shared")
+    dropped = stage(keyed.select("row", F.posexplode("keys").alias("at", "key")).join(shared, "key", "left_semi").groupBy(
+        "row").agg(F.collect_set("at").alias("dropped")), "dropped")
     text = F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
     loses = F.col("dropped").isNotNull()
     return source.join(dropped.hint("merge"), "row", "left").select(
