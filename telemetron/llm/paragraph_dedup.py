@@ -182,13 +182,16 @@ def _pairs_by_rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
 def _groups(lines: DataFrame, similarity: float) -> DataFrame:
     """The lines of groups of two or more: ``id``, ``doc_id``, ``line``, ``n_words``, and ``first``, the group's first."""
     first = stage(lines.groupBy("key").agg(F.min("id").alias("id")), "classes")
-    classes = lines.join(first.select("id"), "id", "left_semi")
-    entries = classes.select("id", F.explode("bands").alias("band"))
-    shared = stage(entries.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1"),
-                   "bands")
-    listed = stage(entries.join(shared, "band").select("band", "id", "leader"), "listed")
+    entries = lines.select("id", "key", F.explode("bands").alias("band"))
+    # Equal lines share all bands, so only bands with different keys tell anything.
+    shared = stage(entries.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where(
+        "low != high").select("band"), "bands")
+    near = stage(entries.join(shared, "band").select("band", "id").join(first.select("id"), "id", "left_semi"), "near")
+    listed = stage(near.join(near.groupBy("band").agg(F.min("id").alias("leader")), "band").select("band", "id", "leader"), "listed")
+    # Most lines share no band with another, so shingles are shuffled only for those that do.
+    candidates = stage(lines.select("id", "shingles").join(listed.select("id").distinct(), "id", "left_semi"), "candidates")
     to_leader = listed.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = stage(_verified(to_leader, classes, similarity), "links")
+    links = stage(_verified(to_leader, candidates, similarity), "links")
     groups = connected_components(links)
 
     member = listed.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
@@ -196,7 +199,7 @@ def _groups(lines: DataFrame, similarity: float) -> DataFrame:
     member = stage(member, "members")
     split = member.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     unsettled = stage(member.join(split, "band", "left_semi").select("id", "root").distinct(), "unsettled")
-    sets = stage(classes.select("id", "shingles").join(unsettled, "id"), "sets")
+    sets = stage(candidates.join(unsettled, "id"), "sets")
     more = stage(_verified(_pairs_by_rare_shingles(sets, similarity), sets, similarity), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
@@ -210,13 +213,15 @@ def _groups(lines: DataFrame, similarity: float) -> DataFrame:
     return placed.join(heads, "root").select("id", "doc_id", "line", "n_words", "first")
 
 
-def _shared_passages(lines: DataFrame, words: int) -> DataFrame:
-    """Chosen runs of ``words`` words that several lines contain, with the ``first`` place of each."""
+def _shared_passages(lines: DataFrame, gone: DataFrame, words: int) -> DataFrame:
+    """Chosen runs of ``words`` words that several lines, without those ``gone``, contain, with the ``first`` place of each."""
     runs = lines.select("id", "doc_id", "line", F.explode(F.arrays_zip("words", "passages")).alias("run")).select(
         "id", "doc_id", "line", F.col("run.words").alias("word"), F.col("run.passages").alias("passage"))
     repeated = stage(runs.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage"), "repeated")
-    places = stage(runs.join(repeated, "passage"), "places")
-    heads = stage(places.groupBy("passage").agg(F.min(F.struct("id", "word", "doc_id", "line")).alias("first")), "heads")
+    # Only repeated runs meet the removed lines; those that are left once do not repeat any more.
+    places = stage(runs.join(repeated, "passage").join(gone, "id", "left_anti"), "places")
+    heads = stage(places.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("id", "word", "doc_id", "line")).alias(
+        "first")).where("n > 1").drop("n"), "heads")
     return places.join(heads, "passage").select("id", "doc_id", "line", "word", F.lit(words).alias("n_words"), "first")
 
 
@@ -251,7 +256,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float
     lines = paragraphs(docs, similarity, recall, shingle_words, min_words, passage_words)
     whole = stage(_groups(lines.where("key is not null"), similarity), "whole")
     gone = stage(whole.where("id != first.id").select("id"), "gone")
-    shared = _shared_passages(lines.join(gone, "id", "left_anti"), _RUN_SHARE * passage_words // 100)
+    shared = _shared_passages(lines, gone, _RUN_SHARE * passage_words // 100)
     columns = ["doc_id", "line", "n_words", F.col("first.doc_id").alias("first_doc_id"),
                F.col("first.line").alias("first_line")]
     return whole.select(*columns, (F.col("id") != F.col("first.id")).alias("removed"), F.lit(None).cast("int").alias("word")).union(
