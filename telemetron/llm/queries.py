@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +94,11 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates in place of personal data."""
-    key = spark.conf.get("telemetron.surrogate.key", "telemetron")
+    """Every document with surrogates in place of personal data.
+
+    The setting ``telemetron.surrogate.key`` holds the secret key, which gives
+    the same surrogates in every run.  Where it is unset, each run takes a new
+    random one.
+    """
+    key = spark.conf.get("telemetron.surrogate.key", None) or secrets.token_hex(32)
     return surrogates.pseudonymize(_documents(spark, folder), key).select("doc.doc_id", "doc.text", "replaced")

@@ -25,28 +25,43 @@ SYLLABLES = {"latin": ["ba", "del", "fin", "gor", "hal", "kem", "lo", "mar", "ne
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"(?<![\w+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
+ADDRESS6 = (r"(?<![\p{L}0-9:])(?=[A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}0-9:])")
+IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"
 CARD = r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])"
 #: One name after a title: an initial, or a word that may have hyphens and apostrophes.
 _NAME = r"(?:\p{Ll}{1,2}['’])?\p{Lu}(?:\.(?=\x20\p{Lu})|[\p{L}\p{M}]*(?:['’-][\p{L}\p{M}]+)*)"
-PERSON = (r"(?<!\p{L})(?:" + "|".join(t for titles in TITLES.values() for t in titles)
-          + r")\.?(?:\x20(?:(?:von|van|vom|zu|zur|de|del|della|der|den|di|da|do|dos|du|la|le|ten|ter|bin|al)\x20)*" + _NAME + ")+")
+_PARTICLES = r"(?:(?:von|van|vom|zu|zur|de|del|della|der|den|di|da|do|dos|du|la|le|ten|ter|bin|al)\x20)*"
+PERSON = (r"(?<!\p{L})(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.?(?:\x20" + _PARTICLES + _NAME + ")+")
+#: Names that are also ordinary words, written with a capital at the start of a sentence or always.  Alone they are no
+#: sign of a person.
+ORDINARY = ["april", "art", "august", "baker", "bill", "black", "bond", "brown", "bush", "carter", "chase", "church", "cook", "cross",
+            "day", "dean", "do", "drew", "faith", "field", "fox", "frank", "glass", "gold", "grace", "grant", "gray", "green", "hall",
+            "hill", "hope", "house", "hunter", "in", "iris", "joy", "june", "king", "lane", "lily", "long", "march", "mark", "may",
+            "miles", "miller", "moon", "north", "page", "park", "pat", "paris", "penny", "price", "rich", "rob", "rock", "rose", "ruby",
+            "see", "short", "smart", "so", "stone", "summer", "sun", "sydney", "taylor", "victoria", "violet", "west", "white", "will",
+            "winter", "wood", "young"]
+#: What stands between two words of one name, and between a title and a name.
+_WITHIN = r"^(?:-|\x20(?:\p{Lu}\.\x20)*" + _PARTICLES + ")$"
+_AFTER_TITLE = r"^\.?\x20(?:\p{Lu}\.\x20)*" + _PARTICLES + "$"
 #: A capitalized word, which may be part of a name.
 WORD = r"(?<![\p{L}\p{M}])\p{Lu}[\p{L}\p{M}]+"
 #: Kinds with a shape of their own, in the order in which they are told apart.
-KINDS = {"email": EMAIL, "phone": PHONE, "address": ADDRESS, "card": CARD}
+KINDS = {"email": EMAIL, "phone": PHONE, "address": ADDRESS, "address6": ADDRESS6, "iban": IBAN, "card": CARD}
 SHAPED = "|".join(KINDS.values())
 
 
 def _kind(mention: Column) -> Column:
     return F.when(mention.contains("@"), "email").when(mention.startswith("+"), "phone").when(
-        mention.rlike(r"^[0-9]+\.[0-9]+\."), "address").otherwise("card")
+        mention.rlike(r"^[0-9]+\.[0-9]+\."), "address").when(mention.contains(":"), "address6").when(
+        mention.rlike("^[A-Z]"), "iban").otherwise("card")
 
 
 def _entity(mention: Column) -> Column:
     """What all mentions of one entity have in common: digits, or a lower-cased address."""
     kind = _kind(mention)
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(mention, "[^0-9]", "")).when(
-        kind == "email", F.lower(mention)).otherwise(mention)
+    return F.when(kind.isin("phone", "card", "iban"), F.regexp_replace(mention, "[^0-9]", "")).when(
+        kind.isin("email", "address6"), F.lower(mention)).otherwise(mention)
 
 
 def _name_parts(text: Column) -> Column:
@@ -94,6 +109,8 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         number = F.concat(F.substring(entity, 1, 1), F.substr(digits, F.lit(1), F.length(entity) - 1))
         address = F.concat_ws(".", *((F.conv(F.substring(digest, 1 + 2 * i, 2), 16, 10).cast("int") % 254 + 1).cast("string")
                                      for i in range(4)))
+        # The prefix is reserved for examples.
+        address6 = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(digest, 1 + 4 * i, 4)) for i in range(6)))
         local = F.substring_index(entity, "@", 1)
         letters = F.translate(digest, "0123456789", "ghijklmnop")
         shaped = F.array_join(F.transform(F.split(local, ""), lambda c, i: F.when(
@@ -101,7 +118,7 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
             c.rlike("[0-9]"), F.substr(digits, i % 120 + 1, F.lit(1))).otherwise(c)), "")
         host = F.substring(F.sha2(F.concat(F.lit(key), F.substring_index(entity, "@", -1)), 256), 1, 6)
         email = F.concat(shaped, F.substring(letters, 121 - attempt, attempt), F.lit("@h"), host, F.lit(".example.org"))
-        return F.when(kind == "email", email).when(kind == "address", address).when(
+        return F.when(kind == "email", email).when(kind == "address", address).when(kind == "address6", address6).when(
             kind.isin("female", "male", "surname"), _name(kind, entity, digest, attempt)).otherwise(number)
 
     return let(F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(str(attempt))), 512), made)
@@ -146,22 +163,41 @@ def _rendered(mention: Column, surrogate: Column) -> Column:
     between = F.split(mention, "[0-9]")
     digits = F.concat(F.split(surrogate, ""), F.array(F.lit("")))
     placed = F.array_join(F.zip_with(between, digits, lambda a, b: F.concat(a, b)), "")
-    return F.when(_kind(mention).isin("phone", "card"), placed).otherwise(surrogate)
+    return F.when(_kind(mention).isin("phone", "card", "iban"), placed).otherwise(surrogate)
 
 
 def _renamed(text: Column, names: Column) -> Column:
-    """``text`` with every capitalized word that ``names`` maps replaced, and how many these are."""
+    """``text`` with the capitalized words that ``names`` maps replaced, and how many these are.
+
+    Ordinary words are replaced only after a title or beside another name.
+    """
+    titles = [t.lower() for some in TITLES.values() for t in some]
+
+    def named(word: Column) -> Column:
+        return F.coalesce(F.map_contains_key(names, F.lower(word)), F.lit(False))
+
+    def is_name(x: Column, word: Column, i: Column) -> Column:
+        before, after = F.get(x["words"], i - 1), F.get(x["words"], i + 1)
+        gap, next_gap = F.get(x["between"], i), F.get(x["between"], i + 1)
+        beside = (named(before) & gap.rlike(_WITHIN)) | (named(after) & next_gap.rlike(_WITHIN)) | (
+            F.lower(before).isin(titles) & gap.rlike(_AFTER_TITLE))
+        return named(word) & (~F.lower(word).isin(ORDINARY) | F.coalesce(beside, F.lit(False)))
+
     def new(word: Column) -> Column:
-        return let(F.element_at(names, F.lower(word)), lambda name: F.when(
-            name.isNull(), word).when(word == F.upper(word), F.upper(name)).otherwise(F.initcap(name)))
+        return let(F.element_at(names, F.lower(word)), lambda name: F.when(word == F.upper(word), F.upper(name)).otherwise(F.initcap(name)))
+
+    def joined(x: Column) -> Column:
+        changed = F.transform(x["words"], lambda w, i: F.when(is_name(x, w, i), new(w)))
+        return let(changed, lambda changed: F.struct(
+            F.array_join(F.zip_with(x["between"], F.zip_with(changed, x["words"], lambda n, w: F.coalesce(n, w)),
+                                    lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "").alias("text"),
+            F.size(F.filter(changed, lambda n: n.isNotNull())).alias("n")))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    joined = F.array_join(F.zip_with(F.split(text, WORD), F.transform(words, new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return F.struct(joined.alias("text"), F.size(F.filter(words, lambda w: F.map_contains_key(names, F.lower(w)))).alias("n"))
+    return let(F.struct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"), F.split(text, WORD).alias("between")), joined)
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
-    """Replace e-mail addresses, phone and card numbers, IP addresses and people's names in every text.
+    """Replace e-mail and IP addresses, phone, card and account numbers, and people's names in every text.
 
     ``docs`` needs ``text``.  Returns one row per input row: ``doc``, a struct of
     all input columns with the new ``text``, and ``replaced``, the number of
@@ -173,7 +209,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     People are found by a title before their name.  Each given name and surname
     has its own surrogate, so full and short mentions of a person still agree,
     and these names are replaced wherever they stand in the same text, with or
-    without a title.  Titles and all other text stay as they were.  Null and
+    without a title.  Names that are also ordinary words, such as May, are
+    replaced only after a title or beside another name.  Titles and all other text stay as they were.  Null and
     empty texts stay as they are; repeated rows stay repeated.
 
     Texts without personal data never move; others are joined once with their
