@@ -81,6 +81,12 @@ def unmatched_devices(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     return counts.join(known, "device_name", "left_anti")
 
 
+def first_entries(catalog: DataFrame) -> DataFrame:
+    """One catalog entry per ``device_id``: of several, the one with the lowest ``config_id``, then ``device_key``."""
+    entry = F.struct("config_id", "device_key", *[c for c in catalog.columns if c not in ("config_id", "device_key", "device_id")])
+    return catalog.groupBy("device_id").agg(F.min(entry).alias("_entry")).select("device_id", "_entry.*")
+
+
 def device_ranges(catalog: DataFrame) -> DataFrame:
     """One value range per catalogued device: the hull of its entries' ranges."""
     known = catalog.where(F.col("range_low").isNotNull() & F.col("range_high").isNotNull())

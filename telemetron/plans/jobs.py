@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from telemetron import schemas, session
 from telemetron.functions import timefn
-from telemetron.operators import audit, clean, decode, encode, enrich, fetch, monitor, rollup
+from telemetron.operators import alarms, audit, clean, decode, encode, enrich, fetch, monitor, rollup
 from telemetron.plans import partial_store, rollup_store, storage
+from telemetron.plans.snapshots import SnapshotTable
 from telemetron.sources import catalog as catalog_source
 from telemetron.sources import tables
 from telemetron.streaming import jobs as streams
@@ -158,6 +159,16 @@ def device_silences(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.device_silences(_readings(spark, folder))
 
 
+def time_weighted_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean per device and unit, each value weighted by how long it held."""
+    return monitor.time_weighted_means(_readings(spark, folder))
+
+
+def fleet_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every configured or reporting device with its place, last value and whether that is in range."""
+    return monitor.fleet_status(_readings(spark, folder), _catalog(spark, folder))
+
+
 # -- serving -------------------------------------------------------------------
 
 
@@ -328,19 +339,9 @@ def rollup_run(spark: SparkSession, folder: str, units=timefn.STANDARD_UNITS) ->
 # -- streaming -----------------------------------------------------------------------
 
 
-def _stream(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
-    """The message table replayed as a stream, ``files_per_batch`` files at a time.
-
-    A file stream watches a folder: a table stored as one file is picked
-    out of the tables folder by name, a table stored as a folder of files
-    is watched itself.
-    """
+def _stream(spark: SparkSession, folder: str) -> DataFrame:
     session.use_utc(spark)
-    table = tables.table_path(folder, "messages")
-    file = spark.read.schema(schemas.MESSAGES).parquet(table).select(F.input_file_name()).first()
-    if file and file[0].rstrip("/").endswith("/messages.parquet"):
-        return streams.message_stream(spark, folder, "messages.parquet", files_per_batch)
-    return streams.message_stream(spark, table, max_files_per_trigger=files_per_batch)
+    return streams.replayed_messages(spark, folder)
 
 
 def _await(query) -> None:
@@ -357,6 +358,23 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_readings(spark, f"{out}/readings")
 
 
+def ingest_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the message table into a readings table that no redelivery adds to."""
+    out = session.new_run_dir(spark, "ingest-once")
+    _await(streams.ingest_once(_stream(spark, folder), f"{out}/readings", f"{out}/checkpoint"))
+    return storage.read_readings(spark, f"{out}/readings")
+
+
+def range_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Times at which a device left its configured range and returned, kept while messages stream in."""
+    out = session.new_run_dir(spark, "range-alarms")
+    stream = _stream(spark, folder)
+    alarms.alarm_ranges(_catalog(spark, folder)).write.parquet(f"{out}/ranges")
+    store = SnapshotTable(spark, f"{out}/times", alarms.SCHEMA)
+    _await(streams.watch_ranges(stream, spark.read.parquet(f"{out}/ranges"), store, f"{out}/checkpoint"))
+    return alarms.alarms(store.rows())
+
+
 def ingest_stream_group(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Continuous ingest of one Sparkplug group's messages."""
     out = session.new_run_dir(spark, "ingest-group")

@@ -17,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telemetron import schemas
 from telemetron.functions import timefn
-from telemetron.operators import decode, enrich, rollup
+from telemetron.operators import alarms, decode, enrich, rollup
 from telemetron.operators.clean import drop_incomplete
 from telemetron.plans import partial_store, readings_store, storage
 from telemetron.plans.snapshots import SnapshotTable
+from telemetron.sources import tables
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,10 +44,29 @@ def message_stream(
     return reader.parquet(folder)
 
 
+def replayed_messages(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
+    """The message table of a tables folder as a stream, ``files_per_batch`` files at a time.
+
+    A file stream watches a folder: a table stored as one file is picked
+    out of the tables folder by name, a table stored as a folder of files
+    is watched itself.
+    """
+    table = tables.table_path(folder, "messages")
+    file = spark.read.schema(schemas.MESSAGES).parquet(table).select(F.input_file_name()).first()
+    if file and file[0].rstrip("/").endswith("/messages.parquet"):
+        return message_stream(spark, folder, "messages.parquet", files_per_batch)
+    return message_stream(spark, table, max_files_per_trigger=files_per_batch)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _keep_state_in_rocksdb(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def ingest_readings(
     messages: DataFrame,
     table: str,
@@ -86,6 +106,26 @@ def append_readings(
     return _trigger(writer, available_now, interval).start()
 
 
+def ingest_once(
+    messages: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Decode and append each distinct message text once, however late it is delivered again.
+
+    The digests of all texts seen are kept as streaming state in RocksDB and
+    outlast a restart, so the state grows by some 40 bytes for each distinct
+    text.  Texts are spread over tasks by digest, whatever topic or device they
+    come from.
+    """
+    _keep_state_in_rocksdb(messages.sparkSession)
+    digest = F.unhex(F.sha2(F.col("value").cast("binary"), 256))
+    first = messages.select("value", digest.alias("digest")).dropDuplicates(["digest"]).select("value")
+    return append_readings(first, table, checkpoint, available_now, interval)
+
+
 def ingest_group(
     messages: DataFrame,
     group: str,
@@ -155,9 +195,7 @@ def live_rollups(
     if sink not in ("log", "table"):
         raise ValueError(f"unknown live rollup sink {sink!r}")
     if rocksdb_state:
-        conf = messages.sparkSession.conf
-        conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-        conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        _keep_state_in_rocksdb(messages.sparkSession)
     complete = drop_incomplete(decode.readings_from_messages(messages))
     state = rollup.rollup_complete(complete, units)
 
@@ -228,6 +266,34 @@ def add_to_partials(
     return _trigger(writer, available_now, interval).start()
 
 
+def watch_ranges(
+    messages: DataFrame,
+    ranges: DataFrame,
+    store: SnapshotTable,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep alarms current for devices that leave their configured range while messages arrive.
+
+    ``ranges`` comes from ``alarms.alarm_ranges``, and ``store`` is a table of
+    ``alarms.SCHEMA``.  ``alarms.alarms(store.rows())`` gives the alarms as of the
+    last micro-batch: late readings correct them, and redelivered messages or a
+    retried micro-batch change nothing.
+    """
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store.add(alarms.checked_times(batch, ranges), str(epoch_id), stream)
+        store.merge(alarms.combined)
+
+    writer = (
+        decode.readings_from_messages(messages)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(add)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 LIVE_ROLLUP_KEY = ("timestamp_rx", "device_name", "device_type", "description", "unit", "batch")
 LIVE_ROLLUPS = T.StructType(
     [f if f.name != "mean_measure" else T.StructField("mean_measure", T.DoubleType()) for f in schemas.ROLLUPS.fields]
