@@ -11,6 +11,7 @@ from telemetron.llm import (
     decontamination,
     filter_audit,
     lattice_lm,
+    licenses,
     line_dedup,
     online_packing,
     paragraph_dedup,
@@ -93,6 +94,23 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return lattice_lm.score_texts(_documents(spark, folder), held_out)
 
 
+def text_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence of every web page and document.
+
+    Pages lie in the folders of their addresses, documents in one folder for
+    each source.  ``doc_id`` is the number of the page or document; ``table``
+    tells which of the two.
+    """
+    address = F.regexp_replace(F.regexp_replace("url", "[?#].*$", ""), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select(
+        F.lit("pages").alias("table"), F.col("page_id").alias("id"), address.alias("path"), F.col("html").alias("text"))
+    docs = _documents(spark, folder).select(
+        F.lit("documents").alias("table"), F.col("doc_id").alias("id"),
+        F.concat_ws("/", F.coalesce("source", F.lit("")), F.col("doc_id").cast("string")).alias("path"), "text")
+    found = licenses.license_scan(pages.unionByName(docs).select(F.struct("table", "id").alias("doc_id"), "path", "text"))
+    return found.select(F.col("doc_id.id").alias("doc_id"), "doc_id.table", "path", "license", "cosine", "inherited_from")
+
+
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data.
 
