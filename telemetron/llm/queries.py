@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron.llm import (
@@ -40,10 +40,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(name)
-              for kind, name in enumerate(("n_assign", "n_access", "n_hex"))]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
     return secrets_scan.scan(_documents(spark, folder)).select(
-        "doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat("known", "random"))).alias("spans"))
 
 
