@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from math import log, log10
@@ -20,7 +20,6 @@ from telemetron.llm.staging import stage
 
 END = b""  # the token that closes every text; no word is empty
 HOT_SHARE = 50_000  # a word is frequent if it is more than one in this many tokens, so at most this many are
-LONGEST_PIECE = 8  # bytes
 _LONGEST_HOT = 64  # bytes
 _LN10 = log(10)
 _NO_SPACE = bytes(b for b in range(256) if b not in b" \t\n\v\f\r")
@@ -37,22 +36,29 @@ class SubwordLattice:
 
     def __init__(self, scores: dict[bytes, float]):
         self._scores = np.append(np.fromiter(scores.values(), float, len(scores)), -np.inf)  # the last one: no such piece
-        lengths = np.fromiter(map(len, scores), np.int64, len(scores))
-        keys = np.frombuffer(b"".join(piece.ljust(LONGEST_PIECE, b"\0") for piece in scores), "<u8")
-        self._of_length = [np.append(np.flatnonzero(lengths == n + 1), -1) for n in range(LONGEST_PIECE)]
-        self._keys = [pd.Index(keys[pieces[:-1]]) for pieces in self._of_length]
+        beginnings = dict.fromkeys(piece[:n] for piece in scores for n in range(1, len(piece) + 1))
+        numbers = {b"": 0} | {start: i for i, start in enumerate(beginnings, 1)}
+        self._longer = pd.Index([numbers[start[:-1]] << 8 | start[-1] for start in beginnings], dtype="int64")
+        pieces = {piece: i for i, piece in enumerate(scores)}
+        self._piece = np.array([pieces.get(start, -1) for start in numbers])
 
     def _edges(self, words: list[bytes]) -> np.ndarray:
-        """Number of the piece that begins at each byte of each word, for each length; -1 for none."""
-        size = len(words[0])
-        letters = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), size)
-        pieces = np.full((LONGEST_PIECE, size, len(words)), -1, np.int64)
-        keys = np.zeros((size, len(words)), np.uint64)
-        for i in range(min(LONGEST_PIECE, size)):
-            keys = keys[: size - i] | letters.T[i:].astype(np.uint64) << np.uint64(8 * i)
-            at = self._keys[i].get_indexer(keys.ravel()).reshape(keys.shape)
-            pieces[i, : size - i] = self._of_length[i][at]  # absent ones meet the -1 at the end
-        return pieces
+        """Number of the piece that begins at each byte of each word, for each length; -1 for none.
+
+        All places are followed at once, byte by byte, for as long as some
+        piece begins so.
+        """
+        size, count = len(words[0]), len(words)
+        letters = np.frombuffer(b"".join(words), np.uint8).reshape(count, size).T.ravel().astype(np.int64)
+        places, start, found = np.arange(size * count), np.zeros(size * count, np.int64), []
+        while len(places) or not found:
+            start = self._longer.get_indexer(start << 8 | letters[places + len(found) * count]) + 1
+            pieces = np.full(size * count, -1)
+            pieces[places] = self._piece[start]
+            found.append(pieces.reshape(size, count))
+            on = (start > 0) & (places < (size - len(found)) * count)
+            places, start = places[on], start[on]
+        return np.stack(found)
 
     def _forward(self, scores: np.ndarray) -> np.ndarray:
         """For every node the logarithm of the summed probability of all paths to it."""
@@ -85,7 +91,7 @@ class SubwordLattice:
             pieces = self._edges(some)
             scores = self._scores[pieces]
             before, after = self._forward(scores), self._backward(scores)
-            for i in range(min(scores.shape[:2])):
+            for i in range(len(scores)):
                 paths = before[: len(before) - i - 1] + scores[i, : scores.shape[1] - i] + after[i + 1 :] - before[-1]
                 counts += np.bincount(pieces[i, : scores.shape[1] - i].ravel() % len(counts), np.exp(paths).ravel(), len(counts))
         return counts[:-1]
@@ -106,13 +112,13 @@ def _log_sum(logs: np.ndarray) -> np.ndarray:
 def vocabulary(path: str) -> dict[bytes, float]:
     """The pieces of a ``.tiktoken`` file that lower-case words can hold, scored by their rank.
 
-    Ranks follow frequency, so Zipf's law gives a first probability.  Pieces of
-    more than ``LONGEST_PIECE`` bytes are left out; all single bytes are pieces.
+    Ranks follow frequency, so Zipf's law gives a first probability.  All single
+    bytes are pieces.
     """
     with open(path, "rb") as file:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
-    return _normalized({piece: 1 / (rank + 10) for piece, rank in ranks.items() if len(piece) <= LONGEST_PIECE
-                        and piece == piece.lower() and not piece.removeprefix(b" ").strip(_NO_SPACE)})
+    return _normalized({piece: 1 / (rank + 10) for piece, rank in ranks.items()
+                        if piece == piece.lower() and not piece.removeprefix(b" ").strip(_NO_SPACE)})
 
 
 def _normalized(weights: dict[bytes, float]) -> dict[bytes, float]:
@@ -201,8 +207,8 @@ def score_texts(docs: DataFrame, held_out: Column, path: str | None = None) -> D
     texts, only the vocabulary's own ranks count.
 
     Words that are frequent in training, of which there is a fixed number at
-    most, are scored where the text is read.  Only the others, once per text,
-    are shuffled to the table of counts.
+    most, are scored where the text is read.  Only the others are shuffled to
+    the table of counts, each with the list of texts that hold it.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"),
@@ -219,30 +225,30 @@ def score_texts(docs: DataFrame, held_out: Column, path: str | None = None) -> D
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words(SubwordLattice(scores), hot, total, share)
-        for part in batched(_contributions(batches, known, end), 1 << 14):
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), _PARTS)], schema=_PARTS)
+        yield from _contributions(batches, known, end)
 
     parts = stage(docs.select(F.monotonically_increasing_id(), "doc_id", "held_out", "text").mapInArrow(
         scored, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-                "token binary, n long, pieces double"), "parts")
+                "token binary, n long, pieces double, rows array<long>"), "parts")
     n, times = F.coalesce("seen", F.lit(0)), F.col("n")
-    rare = parts.where("token is not null").select("row", "token", "n", "pieces").join(
+    rare = parts.where("token is not null").select("token", "n", "pieces", "rows").join(
         counts.select("token", F.col("n").alias("seen")), "token", "left").select(
-        "row", F.when(n > 0, times).otherwise(0).alias("rare_known"), (times * F.log10(n + 1)).alias("rare_base"),
+        "rows", F.when(n > 0, times).otherwise(0).alias("rare_known"), (times * F.log10(n + 1)).alias("rare_base"),
         (times * _log10_mix(n, total, F.col("pieces"), share)).alias("rare_score"))
-    sums = rare.groupBy("row").agg(*[F.sum(c).alias(c) for c in rare.columns[1:]])
+    sums = rare.select(F.explode("rows").alias("row"), *rare.columns[1:]).groupBy("row").agg(
+        *[F.sum(c).alias(c) for c in rare.columns[1:]])
 
     def both(column: str) -> Column:
         return F.col(column) + F.coalesce(f"rare_{column.removeprefix('n_')}", F.lit(0))
 
-    return parts.where("token is null").drop("token", "n", "pieces").join(sums, "row", "left").select(
+    return parts.where("token is null").drop("token", "n", "pieces", "rows").join(sums, "row", "left").select(
         "doc_id", "held_out", "n_tokens", both("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (both("base") - F.col("n_tokens") * log10(total + distinct + 1)).alias("base_score"), both("score").alias("score"))
 
 
 _PARTS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                     ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("token", pa.binary()),
-                    ("n", pa.int64()), ("pieces", pa.float64())])
+                    ("n", pa.int64()), ("pieces", pa.float64()), ("rows", pa.list_(pa.int64()))])
 
 
 class _Words(dict):
@@ -265,22 +271,48 @@ class _Words(dict):
                 self[word] = None, pieces / _LN10
 
 
-def _contributions(batches: Iterator[pa.RecordBatch], known: _Words, end: tuple[int, float, float]) -> Iterator[tuple]:
-    """One row per text with the sums over its frequent words and ``end``, and one for each of its rare words."""
+def _contributions(batches: Iterator[pa.RecordBatch], known: _Words, end: tuple[int, float, float],
+                   most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """One row per text with the sums over its frequent words and ``end``, and the texts that hold each rare word.
+
+    A rare word has a row for each number of times that texts hold it.  It has
+    more of them if the texts hold over ``most`` rare words, so that memory
+    stays bounded.
+    """
+    rare, held = defaultdict(list), 0
     for batch in batches:
         for some in _slices(batch):
             *columns, texts = some.columns
             words = [Counter(tokens(text.as_py())) for text in texts]
             known.learn(set().union(*words))
-            for row, doc_id, held_out, counts in zip(*(c.to_pylist() for c in columns), words):
+            sums = []
+            for row, counts in zip(columns[0].to_pylist(), words):
                 n_known, base, score = end
                 for word, n in counts.items():
                     in_training, probability = known[word]
                     if in_training is None:
-                        yield row, None, None, None, None, None, None, word, n, probability
+                        rare[word, n, probability].append(row)
+                        held += 1
                     else:
                         n_known, base, score = n_known + n, base + n * in_training, score + n * probability
-                yield row, doc_id, held_out, counts.total() + 1, n_known, base, score, None, None, None
+                sums.append((counts.total() + 1, n_known, base, score))
+                if held >= most:
+                    yield _rare_words(rare)
+                    rare.clear()
+                    held = 0
+            yield _parts([*columns, *zip(*sums)])
+    yield _rare_words(rare)
+
+
+def _rare_words(rare: dict[tuple[bytes, int, float], list[int]]) -> pa.RecordBatch:
+    return _parts([*(zip(*rare) if rare else ([], [], [])), rare.values()], len(_PARTS) - 4)
+
+
+def _parts(columns: list, first: int = 0) -> pa.RecordBatch:
+    """A batch of ``_PARTS`` with these ``columns`` from the place ``first`` on; the others are null."""
+    given = {first + i: column if isinstance(column, pa.Array) else pa.array(column, _PARTS.field(first + i).type)
+             for i, column in enumerate(columns)}
+    return pa.RecordBatch.from_arrays([given.get(i, pa.nulls(len(given[first]), f.type)) for i, f in enumerate(_PARTS)], schema=_PARTS)
 
 
 def _slices(batch: pa.RecordBatch, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,17 @@ def test_sums_over_all_segmentations(path):
     assert all(isclose(n, expected[p], abs_tol=1e-9) for p, n in zip(scores, lattice.expected(words)))
 
 
+def test_pieces_of_any_length_count(tmp_path):
+    pieces = [bytes([b]) for b in b" abcdefghijklmnopqrstuvwxyz"] + [b" international", b"isation", b"internationalisation"]
+    file = tmp_path / "long.tiktoken"
+    file.write_bytes(b"\n".join(base64.b64encode(p) + b" %d" % i for i, p in enumerate(pieces)))
+    scores = lattice_lm.vocabulary(str(file))
+    assert set(scores) == set(pieces)
+    found = lattice_lm.SubwordLattice(scores).probabilities([b"international", b"internationals"])
+    for word, p in found.items():
+        assert isclose(p, log(sum(p for _, p in segmentations(word, scores))))
+
+
 def test_base_scores_and_odd_texts(spark, path, monkeypatch):
     monkeypatch.setattr(lattice_lm, "HOT_SHARE", 20)  # so that some words go through the table of counts
     texts = [None, "", " \n", "One one two", "é 日本 ONE\x1cx", "w " * 9000, "z" * 3000, "two", "two"] + ["one two three"] * 9
