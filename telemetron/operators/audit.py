@@ -29,7 +29,7 @@ def reconcile(readings: DataFrame, stored: DataFrame, units=timefn.STANDARD_UNIT
     """
     units = timefn.check_units(units)
     columns = [*GROUP, *[F.col(m).cast("double").alias(m) for m in MEASURES]]
-    expected = rollup.rollup(readings, units, stored=True).select(*columns, F.lit(False).alias("is_stored"))
+    expected = rollup.rollup(readings, units, stored=True, strategy="cascade").select(*columns, F.lit(False).alias("is_stored"))
     found = stored.where(F.col("batch").isin(*units)).select(*columns, F.lit(True).alias("is_stored"))
     is_stored = F.col("is_stored")
     sides = []

@@ -5,12 +5,15 @@ Buckets are ``timestamp_rx`` truncated to a calendar unit; a group is
 a metadata change inside a bucket gives two rows.  The mean is rounded half
 away from zero to 3 places; max and min stay 32-bit floats.
 
-Several granularities are computed from **one scan and one shuffle**: each
-complete reading is fanned out to one (batch, bucket) pair per unit and a
-single hash aggregate groups them all.  The partial (map-side) aggregate
+By default, several granularities are computed from **one scan and one
+shuffle**: each complete reading is fanned out to one (batch, bucket) pair per
+unit and a single hash aggregate groups them all.  The partial (map-side) aggregate
 collapses coarse buckets inside each task before the shuffle, and the
 shuffle key always contains the bucket, so a device that sends a third of
 all readings still spreads over many reducers.
+
+Batch jobs over whole tables use the cascade instead: it shuffles each reading
+once, by its day and group, and keeps the groups of one unit at a time.
 """
 
 from __future__ import annotations
@@ -52,39 +55,46 @@ def rollup_columns(rollups: DataFrame, stored: bool) -> DataFrame:
     )
 
 
-# Units whose buckets nest inside every coarser unit (a week can straddle
-# two months, so it cannot serve as the base of a cascade).
-NESTING_UNITS = ("second", "minute", "hour", "day")
+# Units whose buckets lie inside one day.
+UNITS_OF_A_DAY = ("second", "minute", "hour", "day")
+
+
+def dealt_by_day(rows: DataFrame, zone: str | None = None) -> DataFrame:
+    """``rows`` with their day as column ``_day``; those of one day and group lie together.
+
+    Buckets of up to a day then need no further shuffle if ``_day`` is among
+    the grouping columns.
+    """
+    day = timefn.bucket_start(F.col("timestamp_rx"), "day", zone)
+    return rows.withColumn("_day", day).repartition("_day", *GROUP_COLUMNS)
 
 
 def _cascade(complete: DataFrame, units, zone: str | None) -> DataFrame:
-    """Aggregate once at the finest nesting unit, then fan out the partials.
+    """Shuffle each reading once, for all units up to a day, and one partial a day for the coarser ones.
 
-    The first aggregate turns readings into one (sum, count, max, min) row
-    per finest bucket and group; only those rows are fanned out to the
-    coarser units, so a device sending many readings per bucket costs far
-    less hashing than fanning out every reading.
+    Each unit has its own aggregate, which reads the same shuffle.  A task so
+    holds the groups of one unit for one part of the shuffled readings.
     """
-    base = next((u for u in NESTING_UNITS if u in units), "day")
-    measure = F.col("measure")
-    partials = complete.groupBy(
-        timefn.bucket_start(F.col("timestamp_rx"), base, zone).alias("_base"), *GROUP_COLUMNS
-    ).agg(
-        F.sum(measure.cast("double")).alias("_sum"),
-        F.count(measure).alias("_n"),
-        F.max(measure).alias("_max"),
-        F.min(measure).alias("_min"),
-    )
-    pairs = F.array(
-        *[F.struct(F.lit(u).alias("batch"), timefn.bucket_start(F.col("_base"), u, zone).alias("timestamp_rx"))
-          for u in units]
-    )
-    fanned = partials.select(F.inline(pairs), *GROUP_COLUMNS, "_sum", "_n", "_max", "_min")
-    return fanned.groupBy("timestamp_rx", *GROUP_COLUMNS, "batch").agg(
-        F.max("_max").alias("maximum_measure"),
-        F.round(F.sum("_sum") / F.sum("_n"), 3).alias("mean_measure"),
-        F.min("_min").alias("minimum_measure"),
-    )
+    dealt = dealt_by_day(complete.select("timestamp_rx", *GROUP_COLUMNS, "measure"), zone)
+    columns = ("timestamp_rx", *GROUP_COLUMNS, "batch", "maximum_measure", "mean_measure", "minimum_measure")
+    parts = []
+    for unit in (u for u in units if u in UNITS_OF_A_DAY):
+        bucketed = dealt.withColumn("timestamp_rx", timefn.bucket_start(F.col("timestamp_rx"), unit, zone))
+        grouped = bucketed.groupBy("_day", "timestamp_rx", *GROUP_COLUMNS).agg(*measure_aggregates())
+        parts.append(grouped.withColumn("batch", F.lit(unit)).select(*columns))
+    coarse = [u for u in units if u not in UNITS_OF_A_DAY]
+    if coarse:
+        measure = F.col("measure")
+        days = dealt.groupBy("_day", *GROUP_COLUMNS).agg(
+            F.min("timestamp_rx").alias("_at"), F.sum(measure.cast("double")).alias("_sum"), F.count(measure).alias("_n"),
+            F.max(measure).alias("_max"), F.min(measure).alias("_min"))
+        pairs = F.array(*[F.struct(F.lit(u).alias("batch"), timefn.bucket_start(F.col("_at"), u, zone).alias("timestamp_rx"))
+                          for u in coarse])
+        parts.append(days.select(F.inline(pairs), *GROUP_COLUMNS, "_sum", "_n", "_max", "_min").groupBy(
+            "timestamp_rx", *GROUP_COLUMNS, "batch").agg(
+            F.max("_max").alias("maximum_measure"), F.round(F.sum("_sum") / F.sum("_n"), 3).alias("mean_measure"),
+            F.min("_min").alias("minimum_measure")).select(*columns))
+    return stack(*parts)
 
 
 def rollup_complete(complete: DataFrame, units, zone: str | None = None, stored: bool = False,
@@ -95,9 +105,10 @@ def rollup_complete(complete: DataFrame, units, zone: str | None = None, stored:
     table stores it; otherwise it stays DOUBLE.  ``strategy`` chooses how
     several units are computed: ``"fanout"`` (one shuffle; every reading is
     fanned out to each unit before the partial aggregate) or ``"cascade"``
-    (two shuffles; readings are first aggregated at the finest nesting unit
-    and only those partials are fanned out), which pays off when devices
-    send many readings per finest bucket.
+    (every reading is shuffled once, and one partial for each day and group
+    again).  Where devices send few readings per bucket, the fan-out shuffles
+    and keeps in memory nearly one row per reading and unit, so the cascade is
+    the choice for large tables.  Streams need the fan-out.
     """
     units = timefn.check_units(units)
     if strategy not in ("fanout", "cascade"):
@@ -135,9 +146,9 @@ def rollup(readings: DataFrame, units, zone: str | None = None, stored: bool = F
     return rollup_complete(drop_incomplete(readings), units, zone, stored, strategy)
 
 
-def rollup_all(readings: DataFrame, stored: bool = False) -> DataFrame:
+def rollup_all(readings: DataFrame, stored: bool = False, strategy: str = "fanout") -> DataFrame:
     """The six standard granularities, second to year, told apart by batch."""
-    return rollup(readings, timefn.STANDARD_UNITS, stored=stored)
+    return rollup(readings, timefn.STANDARD_UNITS, stored=stored, strategy=strategy)
 
 
 def stack(*rollups: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class TelemetryTables:
         """Replace the rollups of ``units`` by those of the stored readings, in one step; others stay."""
         units = timefn.check_units(units)
         others = self.rollups.rows().where(~F.col("batch").isin(*units))
-        rolled = storage.conform(rollup.rollup(self.readings.rows(), units, stored=True), schemas.ROLLUPS)
+        rolled = storage.conform(rollup.rollup(self.readings.rows(), units, stored=True, strategy="cascade"), schemas.ROLLUPS)
         # Files that hold one granularity each let a fetch skip the rest by their statistics.
         self.rollups.replace(rolled.unionByName(others).repartitionByRange("batch", "timestamp_rx").sortWithinPartitions("batch"))
 

@@ -27,13 +27,13 @@ def run_rollup(spark: SparkSession, readings: DataFrame, table: str, units=timef
     """Roll readings up at ``units`` and replace those granularities in ``table``.
 
     Unknown units raise before anything is written; an empty list writes
-    nothing.  One scan and one shuffle serve all units.  Other
+    nothing.  One scan serves all units.  Other
     granularities in the table stay as they are, and a rerun over the same
     readings leaves the table unchanged.  Without a complete reading the
     granularities become empty.  Returns the rows written.
     """
     units = timefn.check_units(units)
-    rows = ops.rollup(readings, units, stored=True)
+    rows = ops.rollup(readings, units, stored=True, strategy="cascade")
     if not units:
         return storage.conform(rows, schemas.ROLLUPS)
     storage.write_rollups(rows, table)
@@ -50,7 +50,7 @@ def append_guarded(spark: SparkSession, readings: DataFrame, table: str, work_di
     there are none every new row is appended, otherwise nothing is.
     """
     staged = f"{work_dir}/new_rollups"
-    storage.conform(ops.rollup_all(readings, stored=True), schemas.ROLLUPS).write.parquet(staged)
+    storage.conform(ops.rollup_all(readings, stored=True, strategy="cascade"), schemas.ROLLUPS).write.parquet(staged)
     new = spark.read.schema(schemas.ROLLUPS).parquet(staged)
     found_path = f"{work_dir}/conflicts"
     ops.append_conflicts(new, storage.read_rollups_if_any(spark, table)).write.parquet(found_path)

@@ -26,6 +26,20 @@ def test_all_granularities_share_one_scan_and_one_shuffle(spark, sf01):
     assert "PushedFilters: [IsNotNull(timestamp), IsNotNull(timestamp_rx)" in text
 
 
+def test_whole_tables_are_rolled_up_without_a_row_for_each_unit(spark, sf01):
+    for job in (jobs.rollup_all, jobs.rollup_key_conflicts):
+        first, *fanned = plan(job(spark, sf01)).split("Generate inline")
+        assert "HashAggregate" in first and len(fanned) == 1
+        assert "HashAggregate" in fanned[0].split("FileScan")[0]  # days are fanned out, not readings
+
+
+def test_whole_tables_are_rolled_up_without_a_row_for_each_unit(spark, sf01):
+    for job in (jobs.rollup_all, jobs.rollup_key_conflicts):
+        first, *fanned = plan(job(spark, str(sf01))).split("Generate inline")
+        assert "HashAggregate" in first and len(fanned) == 1
+        assert "HashAggregate" in fanned[0].split("FileScan")[0]  # days are fanned out, not readings
+
+
 def test_each_wire_layer_is_parsed_once(spark, sf01):
     for df in (decode.decode_readings(tables.messages(spark, sf01)),
                decode.decode_malformed(tables.messages(spark, sf01)),
