@@ -5,6 +5,10 @@ measures.  Sums of floating-point numbers depend on their order, so measures
 are summed as whole numbers: each is a multiple of a power of two that follows
 from its size, its ``scale``, and a group has one row for each scale among its
 measures.  Combining partials adds whole numbers, in any order.
+
+Buckets of a second or another unit up to a day add up to those of every coarser
+unit, so partials are kept for the finest unit alone.  Their ``batch`` lists all
+units that they serve, joined by commas.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import types as T
 
 from telemetron.functions import timefn
 from telemetron.operators.clean import drop_incomplete
-from telemetron.operators.rollup import GROUP_COLUMNS
+from telemetron.operators.rollup import GROUP_COLUMNS, UNITS_OF_A_DAY, dealt_by_day, stack
 
 KEY = ("timestamp_rx", *GROUP_COLUMNS, "batch")
 SCHEMA = T.StructType([T.StructField("timestamp_rx", T.TimestampType())] + [
@@ -40,27 +44,32 @@ def _scale(measure: Column) -> Column:
 
 
 def partial_rollups(readings: DataFrame, units=timefn.UNITS) -> DataFrame:
-    """Partials of the complete rows of ``readings`` for every calendar unit in ``units``.
+    """Partials of the complete rows of ``readings`` that serve every calendar unit in ``units``.
 
-    One scan and one shuffle serve all units.  A scale's sum is exact for up
-    to 500 million readings of a group; beyond, the job fails rather than wrap.
+    A scale's sum is exact for up to 500 million readings of a group; beyond,
+    the job fails rather than wrap.
     """
     units, at, measure = timefn.check_units(units), F.col("timestamp_rx"), F.col("measure")
-    buckets = F.array(*[F.struct(F.lit(u).alias("batch"), timefn.bucket_start(at, u).alias("timestamp_rx")) for u in units])
+    finest = next((u for u in UNITS_OF_A_DAY if u in units), "day")
     finite = F.abs(measure) < F.lit(inf)
     whole = (measure.cast("double") / F.pow(F.lit(2.0), F.col("scale") * WIDTH - LOWEST)).cast("long")
     scaled = drop_incomplete(readings).withColumn("scale", _scale(measure)).select(
-        F.inline(buckets), *GROUP_COLUMNS, "measure", "scale", F.when(finite, whole).otherwise(0).alias("whole"))
-    return scaled.groupBy(*KEY, "scale").agg(
+        timefn.bucket_start(at, finest).alias("timestamp_rx"), *GROUP_COLUMNS, "measure", "scale",
+        F.when(finite, whole).otherwise(0).alias("whole"))
+    return scaled.groupBy("timestamp_rx", *GROUP_COLUMNS, "scale").agg(
         F.sum("whole").alias("total"), F.count("*").alias("readings"), F.max("measure").alias("maximum_measure"),
-        F.min("measure").alias("minimum_measure")).select(*SCHEMA.fieldNames())
+        F.min("measure").alias("minimum_measure")).withColumn("batch", F.lit(",".join(units))).where(
+        F.lit(bool(units))).select(*SCHEMA.fieldNames())
+
+
+def _sums() -> list[Column]:
+    return [F.sum("total").alias("total"), F.sum("readings").alias("readings"),
+            F.max("maximum_measure").alias("maximum_measure"), F.min("minimum_measure").alias("minimum_measure")]
 
 
 def combined(partials: DataFrame) -> DataFrame:
     """Fewer partials with the same content: one row for each group and scale."""
-    return partials.groupBy(*KEY, "scale").agg(
-        F.sum("total").alias("total"), F.sum("readings").alias("readings"), F.max("maximum_measure").alias("maximum_measure"),
-        F.min("minimum_measure").alias("minimum_measure")).select(*SCHEMA.fieldNames())
+    return partials.groupBy(*KEY, "scale").agg(*_sums()).select(*SCHEMA.fieldNames())
 
 
 def exact_mean(scales, totals, readings: int) -> float:
@@ -72,15 +81,40 @@ def exact_mean(scales, totals, readings: int) -> float:
     return (thousandths if total > 0 else -thousandths) / 1000
 
 
-def rollups_of(partials: DataFrame) -> DataFrame:
-    """The rollups that ``partials`` add up to, with the number of readings of each group."""
+def rollups_of(partials: DataFrame, units=timefn.UNITS) -> DataFrame:
+    """The rollups of ``units`` that ``partials`` add up to, with the number of readings of each group.
+
+    Units that the partials do not serve have no rows.  Partials are shuffled
+    once for all units up to a day, and one for each day again.
+    """
+    units = timefn.check_units(units)
 
     @F.pandas_udf("double")
     def mean(scales: pd.Series, totals: pd.Series, readings: pd.Series) -> pd.Series:
         return pd.Series([exact_mean(s, t, n) for s, t, n in zip(scales, totals, readings.tolist())], dtype=float)
 
-    groups = partials.groupBy(*KEY).agg(
-        F.collect_list(F.struct("scale", "total")).alias("sums"), F.sum("readings").alias("readings"),
-        F.max("maximum_measure").alias("maximum_measure"), F.min("minimum_measure").alias("minimum_measure"))
+    def serves(unit: str, served: str) -> Column:
+        return F.array_contains(F.split(served, ","), unit)
+
+    def groups(sums: DataFrame, *key: str) -> DataFrame:
+        return sums.groupBy(*key).agg(F.collect_list(F.struct("scale", "total")).alias("sums"), *_sums()[1:])
+
+    def of_a_day(unit: str) -> DataFrame:
+        key = "_day", "timestamp_rx", *GROUP_COLUMNS
+        # A filter on an aggregated column stays above the shuffle, so that all units can share it.
+        sums = dealt.withColumn("timestamp_rx", timefn.bucket_start(F.col("timestamp_rx"), unit)).groupBy(
+            *key, "batch", "scale").agg(F.min("batch").alias("_served"), *_sums())
+        return groups(sums.where(serves(unit, "_served")), *key).withColumn("batch", F.lit(unit)).drop("_day")
+
+    dealt = dealt_by_day(partials)
+    parts = [of_a_day(unit) for unit in units if unit in UNITS_OF_A_DAY]
+    coarse = [unit for unit in units if unit not in UNITS_OF_A_DAY]
+    if coarse:
+        days = dealt.groupBy("_day", *GROUP_COLUMNS, "batch", "scale").agg(F.min("timestamp_rx").alias("_at"), *_sums())
+        pairs = F.array(*[F.when(serves(unit, "batch"), F.struct(
+            F.lit(unit).alias("batch"), timefn.bucket_start(F.col("_at"), unit).alias("timestamp_rx"))) for unit in coarse])
+        fanned = days.select(F.inline(F.array_compact(pairs)), *GROUP_COLUMNS, "scale", "total", "readings",
+                             "maximum_measure", "minimum_measure")
+        parts.append(groups(fanned.repartition(*KEY).groupBy(*KEY, "scale").agg(*_sums()), *KEY))
     exact = F.coalesce(mean("sums.scale", "sums.total", "readings"), F.lit(nan))  # pandas hands NaN back as null
-    return groups.select(*KEY, "readings", "maximum_measure", exact.alias("mean_measure"), "minimum_measure")
+    return stack(*parts).select(*KEY, "readings", "maximum_measure", exact.alias("mean_measure"), "minimum_measure")

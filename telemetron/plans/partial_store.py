@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telemetron.functions import timefn
 from telemetron.operators import partials
@@ -30,5 +29,4 @@ def add_readings(store: SnapshotTable, readings: DataFrame, delivery: str, units
 
 def stored_rollups(store: SnapshotTable, *units: str) -> DataFrame:
     """Current rollups of ``units``, or of all that the store holds."""
-    rows = store.rows()
-    return partials.rollups_of(rows.where(F.col("batch").isin(*timefn.check_units(units))) if units else rows)
+    return partials.rollups_of(store.rows(), units or timefn.UNITS)

@@ -47,6 +47,14 @@ def test_means_are_exact_at_every_magnitude(spark):
         d: (len(xs), rounded(xs) + 0.0) for d, xs in groups.items()}
 
 
+def test_one_partial_serves_all_units(spark):
+    data = [reading(float(i), at=NOON + dt.timedelta(days=i)) for i in range(40)]
+    found = partials.partial_rollups(spark.createDataFrame(data, schemas.READINGS))
+    assert found.count() == 40
+    counts = {r.batch: r["count"] for r in partials.rollups_of(found).groupBy("batch").count().collect()}
+    assert counts == {"second": 40, "minute": 40, "hour": 40, "day": 40, "week": 6, "month": 2, "quarter": 1, "year": 1}
+
+
 def test_infinities(spark):
     data = [reading(x, d) for d, xs in {"up": [math.inf, 1.0], "down": [-math.inf], "both": [math.inf, -math.inf, 2.0]}.items() for x in xs]
     found = partials.rollups_of(partials.partial_rollups(spark.createDataFrame(data, schemas.READINGS), ["day"])).collect()
