@@ -136,13 +136,16 @@ def write_periods(rows: DataFrame, path: str) -> None:
     Adaptive execution splits a folder's rows by size, so a large one is
     written by several tasks, even if one device sent all of them.
     """
-    (
-        rows.hint("rebalance", "batch", PERIOD)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", PERIOD)
-        .parquet(path)
-    )
+    replace_periods(rows.hint("rebalance", "batch", PERIOD), path)
+
+
+def replace_periods(rows: DataFrame, path: str) -> None:
+    """Replace the (batch, period) folders present in ``rows``, written by the tasks that hold them.
+
+    The folders change once all rows are written, so ``rows`` may be computed
+    from the table itself.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", PERIOD).parquet(path)
 
 
 def write_store(rollups: DataFrame, path: str) -> None:

@@ -65,6 +65,8 @@ def _trigger(writer, available_now: bool, interval: str):
 def _keep_state_in_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # Counting the groups for the progress report would look up each one again before it is stored.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def ingest_readings(
@@ -299,14 +301,18 @@ LIVE_ROLLUPS = T.StructType(
     [f if f.name != "mean_measure" else T.StructField("mean_measure", T.DoubleType()) for f in schemas.ROLLUPS.fields]
 )
 _LIVE_TABLE = T.StructType(LIVE_ROLLUPS.fields + [T.StructField(storage.PERIOD, T.StringType())])
+#: Tasks that may merge one folder of the live table at a time, and so the files that it has at most.
+FOLDER_SHARES = 8
 
 
 def merge_live_updates(batch: DataFrame, table: str, epoch_id: int) -> None:
     """Merge one micro-batch of changed groups into the live rollup table.
 
     The changed rows replace their groups' rows; every other row of the
-    touched (batch, period) folders is kept.  Work files live under the
-    table's hidden ``_epochs`` folder, which readers skip.
+    touched (batch, period) folders is kept, and no other folder is read.
+    Old and new rows are shuffled once, by folder and by ``FOLDER_SHARES``
+    shares of each, and written once.  The changed rows are first stored under
+    the table's hidden ``_epochs`` folder, which readers skip.
     """
     spark = batch.sparkSession
     stage = f"{table}/_epochs/epoch={epoch_id}"
@@ -315,12 +321,15 @@ def merge_live_updates(batch: DataFrame, table: str, epoch_id: int) -> None:
     )
     with_period.write.mode("overwrite").parquet(f"{stage}/changed")
     changed = spark.read.schema(_LIVE_TABLE).parquet(f"{stage}/changed")
-    folders = changed.select("batch", storage.PERIOD).distinct()
-    current = spark.read.schema(_LIVE_TABLE).option("basePath", table).parquet(table)
-    current = current.join(folders, ["batch", storage.PERIOD], "left_semi")
-    kept = current.join(changed.select(*LIVE_ROLLUP_KEY), list(LIVE_ROLLUP_KEY), "left_anti")
-    kept.unionByName(changed).write.mode("overwrite").parquet(f"{stage}/merged")
-    storage.write_periods(spark.read.schema(_LIVE_TABLE).parquet(f"{stage}/merged"), table)
+    folder = F.concat_ws("/", "batch", storage.PERIOD)
+    touched = [row[0] for row in changed.select(folder).distinct().collect()]
+    current = spark.read.schema(_LIVE_TABLE).option("basePath", table).parquet(table).where(folder.isin(touched))
+    versions = current.withColumn("_new", F.lit(0)).unionByName(changed.withColumn("_new", F.lit(1)))
+    share = F.pmod(F.xxhash64(*LIVE_ROLLUP_KEY), F.lit(FOLDER_SHARES))
+    dealt = versions.withColumn("_share", share).repartition("batch", storage.PERIOD, "_share")
+    measures = ("maximum_measure", "mean_measure", "minimum_measure")
+    latest = dealt.groupBy(*LIVE_ROLLUP_KEY, storage.PERIOD, "_share").agg(*[F.max_by(m, "_new").alias(m) for m in measures])
+    storage.replace_periods(latest.select(*_LIVE_TABLE.fieldNames()), table)
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:

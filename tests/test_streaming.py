@@ -110,3 +110,19 @@ def test_live_rollup_table_converges_and_survives_restart(spark, odd, scratch, m
     spark.read.parquet(f"{table}/_epochs/epoch={last}/changed").drop("period").write.parquet(f"{scratch}/replay")
     streams.merge_live_updates(spark.read.parquet(f"{scratch}/replay"), table, last)
     assert_same_rows(rows(streams.current_table(spark, table)), before)
+
+
+def test_live_table_stores_only_changes_beside_itself(spark, scratch):
+    import datetime as dt
+    import os
+
+    def merge(epoch, *groups):
+        made = [(dt.datetime(2026, 1, day), device, "t", "d", top, top, top, "u", "hour") for day, device, top in groups]
+        streams.merge_live_updates(spark.createDataFrame(made, streams.LIVE_ROLLUPS), f"{scratch}/live", epoch)
+        return sorted((r.timestamp_rx.day, r.device_name, r.mean_measure) for r in streams.current_table(spark, f"{scratch}/live").collect())
+
+    assert merge(0, (1, "a", 1.0), (2, "a", 1.0), (2, "b", 1.0)) == [(1, "a", 1.0), (2, "a", 1.0), (2, "b", 1.0)]
+    untouched = os.listdir(f"{scratch}/live/batch=hour/period=2026-01-01")
+    assert merge(1, (2, "b", 0.5), (3, "c", 2.0)) == [(1, "a", 1.0), (2, "a", 1.0), (2, "b", 0.5), (3, "c", 2.0)]
+    assert os.listdir(f"{scratch}/live/batch=hour/period=2026-01-01") == untouched
+    assert os.listdir(f"{scratch}/live/_epochs/epoch=1") == ["changed"]
