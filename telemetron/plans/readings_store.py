@@ -25,5 +25,6 @@ def compact(table: SnapshotTable, fewest: int = 16) -> int:
     Each file then covers its own stretch of time, so that a read of one day
     skips most of them by their statistics.  Every row stays as it is.  Appends
     and readers go on meanwhile, and a run without new appends changes nothing.
+    ``fewest`` appends start a merge; with 1, the last one is put in order too.
     """
     return table.merge(lambda rows: rows.repartitionByRange("timestamp_rx").sortWithinPartitions("timestamp_rx"), fewest)

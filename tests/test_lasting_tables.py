@@ -10,6 +10,7 @@ from helpers import assert_same_rows, rows
 from telemetron import schemas
 from telemetron.operators import decode, enrich, partials, rollup
 from telemetron.plans import partial_store, readings_store
+from telemetron.plans.snapshots import SnapshotTable
 from telemetron.sources import tables
 from telemetron.streaming import jobs as streams
 
@@ -58,6 +59,22 @@ def test_compacted_files_cover_their_own_times(spark, odd, scratch):
     assert_same_rows(rows(table.rows()), rows(given))
 
 
+def test_later_appends_leave_merged_parts_alone(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/numbers", spark.range(0).schema)
+
+    def append_and_merge(numbers, fewest):
+        for i in numbers:
+            table.add(spark.range(i, i + 1), str(i))
+        return table.merge(lambda df: df.coalesce(1), fewest)
+
+    assert append_and_merge(range(3), 2) == 3
+    (first,) = table.version().parts
+    assert append_and_merge(range(3, 5), 2) == 2 and first in table.version().parts
+    assert append_and_merge([5], 2) == 0 and append_and_merge([], 1) == 1 and append_and_merge([], 1) == 0
+    assert [part.level for part in table.version().parts] == [1, 1, 1] and first in table.version().parts
+    assert sorted(r.id for r in table.rows().collect()) == list(range(6))
+
+
 def test_attributes_as_of(spark):
     random.seed(6)
     start = dt.datetime(2026, 1, 1)
